@@ -39,7 +39,9 @@ def starts_with_bytes(content, prefix: bytes) -> Column:
 
 
 def contains_byte(content, byte_char: str) -> Column:
-    return F.instr(_raw_text(content), byte_char) > 0
+    # Counted on bytes: a character search could step over a byte that an
+    # invalid UTF-8 lead byte claims as part of its sequence.
+    return count_byte(content, byte_char) > 0
 
 
 def encoding_profile(content="content") -> dict[str, Column]:
