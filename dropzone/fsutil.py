@@ -95,6 +95,35 @@ def exists_dir(uri: str) -> bool:
     return fs.get_file_info(p).type == pafs.FileType.Directory
 
 
+def exists_file(uri: str) -> bool:
+    lp = local_path(uri)
+    if lp is not None:
+        return os.path.isfile(lp)
+    from pyarrow import fs as pafs
+
+    fs, p = arrow_fs(uri)
+    return fs.get_file_info(p).type == pafs.FileType.File
+
+
+def parquet_rows(folder_uri: str) -> int:
+    """Rows of a Parquet folder, from the file footers alone (no Spark job)."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+
+    lp = local_path(folder_uri)
+    if lp is not None:
+        fs, base = pafs.LocalFileSystem(), lp
+    else:
+        fs, base = arrow_fs(folder_uri)
+    total = 0
+    for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
+        name = info.base_name
+        if info.type == pafs.FileType.File and name.endswith(".parquet") and not name.startswith(("_", ".")):
+            with fs.open_input_file(info.path) as fh:
+                total += pq.ParquetFile(fh).metadata.num_rows
+    return total
+
+
 def read_bytes(uri: str) -> bytes:
     """All bytes of a file, never decompressed or decoded."""
     lp = local_path(uri)

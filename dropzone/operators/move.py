@@ -16,6 +16,7 @@ organised around a saved move list:
 
 from __future__ import annotations
 
+import hashlib
 import math
 import time
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
-from dropzone.operators.receipts import moves_folder, read_runs, receipts_folder, write_runs
-from dropzone.session import parallelism
+from dropzone.operators.receipts import moves_folder, read_runs, receipts_folder, write_run
+from dropzone.session import parallelism, ship_package
 
 # Files one mover task handles; renames are cheap, but a task per few
 # thousand files keeps a large run spread over the cluster.
@@ -54,27 +55,42 @@ class MoveError(RuntimeError):
     """Some files of a run could not be moved; their receipts say why."""
 
 
+def saved_moves_folder(state_dir: str, run_id: str) -> str:
+    """Where the move list of ``run_id`` is saved: one folder per run, named by
+    a digest of the run id so that any run id makes a valid folder name."""
+    digest = hashlib.sha256(run_id.encode("utf-8")).hexdigest()[:32]
+    return f"{moves_folder(state_dir)}/run={digest}"
+
+
 def saved_moves(spark: SparkSession, state_dir: str, run_id: str) -> DataFrame | None:
-    """The move list saved for ``run_id``, or None when the run is new."""
-    folder = moves_folder(state_dir)
-    if not fsutil.exists_dir(folder):
+    """The move list saved for ``run_id``, or None when the run is new.
+
+    A list counts as saved once its write has committed (``_SUCCESS``); this
+    is a file-system check, not a Spark job.
+    """
+    folder = saved_moves_folder(state_dir, run_id)
+    if not fsutil.exists_file(f"{folder}/_SUCCESS"):
         return None
-    saved = read_runs(spark, folder, SAVED_MOVES, [run_id])
-    return None if saved.isEmpty() else saved
+    return spark.read.schema(SAVED_MOVES).parquet(folder)
+
 
+def save_moves(moves: DataFrame, state_dir: str, run_id: str, reuse: bool = True) -> DataFrame:
+    """Save the move list of a run unless one is saved already; return the saved list.
 
-def save_moves(moves: DataFrame, state_dir: str, run_id: str) -> DataFrame:
-    """Save the move list of a run unless one is saved already; return the saved list."""
+    ``reuse=False`` skips the look-up when the caller has just made it.
+    """
     spark = moves.sparkSession
-    existing = saved_moves(spark, state_dir, run_id)
-    if existing is not None:
-        return existing
+    if reuse:
+        existing = saved_moves(spark, state_dir, run_id)
+        if existing is not None:
+            return existing
+    folder = saved_moves_folder(state_dir, run_id)
     rows = moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id))
-    write_runs(rows, moves_folder(state_dir), rebalance=False)
-    return read_runs(spark, moves_folder(state_dir), SAVED_MOVES, [run_id])
+    rows.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(SAVED_MOVES).parquet(folder)
 
 
-def _mover():
+def _mover(failures=None):
     def run(batches):
         movers: dict[str, fsutil.Mover] = {}
         for batch in batches:
@@ -96,6 +112,8 @@ def _mover():
                         error = f"refused: '{fsutil.local_path(path) or path}' passes through a symbolic link"
                     else:
                         status, error, replaced = mover.move(path, target, size)
+                if status == schemas.FAILED and failures is not None:
+                    failures.add(1)
                 out["run_id"].append(cols["run_id"][i])
                 out["rel_path"].append(rel)
                 out["path"].append(path)
@@ -112,7 +130,7 @@ def _mover():
 
 
 def move_files(
-    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise"
+    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise", reuse_saved: bool = True
 ) -> DataFrame:
     """Move every file of ``moves`` (``path, rel_path, size_bytes, modified_at,
     target_path``) and return the run's receipts as read back from storage.
@@ -123,14 +141,22 @@ def move_files(
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
     spark = moves.sparkSession
-    saved = save_moves(moves, state_dir, run_id)
-    n = saved.count()
+    ship_package(spark)
+    saved = save_moves(moves, state_dir, run_id, reuse=reuse_saved)
+    n = fsutil.parquet_rows(saved_moves_folder(state_dir, run_id))
     tasks = max(1, min(math.ceil(n / FILES_PER_MOVE_TASK), parallelism(spark) * 4))
     spread = saved.repartition(tasks, "rel_path") if tasks > 1 else saved.coalesce(1)
-    receipts = spread.mapInArrow(_mover(), schemas.MOVER_RECEIPTS)
-    write_runs(receipts, receipts_folder(state_dir), rebalance=False)
+    failures = spark.sparkContext.accumulator(0)
+    receipts = spread.mapInArrow(_mover(failures), schemas.MOVER_RECEIPTS)
+    write_run(receipts, receipts_folder(state_dir), run_id)
     result = read_runs(spark, receipts_folder(state_dir), schemas.MOVER_RECEIPTS, [run_id])
-    if on_error == "raise" and not result.where(F.col("status") == schemas.FAILED).isEmpty():
+    # No failure counted means no failed receipt was committed; a count can
+    # also come from a retried task attempt, so it is confirmed on the table.
+    if (
+        on_error == "raise"
+        and failures.value > 0
+        and not result.where(F.col("status") == schemas.FAILED).isEmpty()
+    ):
         raise MoveError(
             f"files of run {run_id} failed to move; see the failed receipts in {receipts_folder(state_dir)}"
         )

@@ -14,8 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from dropzone.session import ship_package
+
 
 def process_files(content: DataFrame, fn: Callable, schema: T.StructType | str) -> DataFrame:
+    ship_package(content.sparkSession)
     return content.mapInArrow(fn, schema)
 
 

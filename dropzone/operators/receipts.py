@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropzone import schemas
+from dropzone import fsutil, schemas
 
 # Priority of receipt statuses when two receipts of a file tie on time.
 STATUS_RANK = {schemas.ALREADY_MOVED: 3, schemas.MOVED: 2, schemas.FAILED: 1}
@@ -45,8 +45,36 @@ def write_runs(df: DataFrame, folder: str, partition_col: str = "run_id", rebala
     )
 
 
+# Characters escaped in partition folder names (the Hive layout Spark uses):
+# control characters and these, each written as %XX.
+_ESCAPED = set(chr(c) for c in range(1, 32)) | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(folder: str, column: str, value: str | None) -> str:
+    """The sub-folder holding one value of a partition column."""
+    if value is None or value == "":
+        name = "__HIVE_DEFAULT_PARTITION__"
+    else:
+        name = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+    return f"{folder.rstrip('/')}/{column}={name}"
+
+
+def write_run(df: DataFrame, folder: str, run_id: str) -> None:
+    """Write the rows of a single run straight into its partition folder."""
+    df.drop("run_id").write.mode("overwrite").parquet(partition_folder(folder, "run_id", run_id))
+
+
 def read_runs(spark: SparkSession, folder: str, schema: T.StructType, run_ids=None) -> DataFrame:
-    """Read a run-partitioned table back with its original column order."""
+    """Read a run-partitioned table back with its original column order.
+
+    For a single run only its own folder is listed, so reading one run back
+    does not grow with the number of runs stored beside it.
+    """
+    if run_ids is not None and len(run_ids) == 1:
+        part = partition_folder(folder, "run_id", run_ids[0])
+        if fsutil.exists_dir(part):
+            df = spark.read.schema(schema).option("basePath", folder).parquet(part)
+            return df.select(*schema.fieldNames())
     df = spark.read.schema(schema).parquet(folder)
     if run_ids is not None:
         df = df.where(F.col("run_id").isin(list(run_ids)))

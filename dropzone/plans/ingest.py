@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
 from dropzone.functions import paths as P
-from dropzone.operators.gate import has_data
+from dropzone.operators.process import process_files
 from dropzone.operators.move import move_files, saved_moves
 from dropzone.operators.pick import pick_files
 from dropzone.sources.content import with_content
-from dropzone.sources.listing import scan_files
+from dropzone.sources.listing import list_tree
 
 CONTENT = T.StructType(list(schemas.MOVER_RECEIPTS.fields) + [T.StructField("content", T.BinaryType())])
 
@@ -47,10 +47,15 @@ def plan_moves(
     order_by: Sequence[str] = ("rel_path",),
 ) -> DataFrame:
     """The files a run would take, with their target paths (not yet saved)."""
-    files = scan_files(spark, source, all_files)
+    return plan_counted_moves(spark, source, target, limit, all_files, order_by)[0]
+
+
+def plan_counted_moves(spark, source, target, limit=None, all_files=False, order_by=("rel_path",)):
+    """:func:`plan_moves` and how many files the listing found."""
+    files, found = list_tree(spark, source, all_files)
     if limit is not None:
         files = pick_files(files, limit, order_by)
-    return files.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path"))
+    return files.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path")), found
 
 
 def run_moves(
@@ -72,11 +77,12 @@ def run_moves(
     """
     check_locations(source, target, state_dir)
     moves = saved_moves(spark, state_dir, run_id)
-    if moves is None:
-        moves = plan_moves(spark, source, target, limit, all_files, order_by)
-        if not has_data(moves):
-            return None
-    return move_files(moves, state_dir, run_id, on_error)
+    if moves is not None:
+        return move_files(moves, state_dir, run_id, on_error)
+    moves, found = plan_counted_moves(spark, source, target, limit, all_files, order_by)
+    if found == 0:
+        return None
+    return move_files(moves, state_dir, run_id, on_error, reuse_saved=False)
 
 
 def ingest(
@@ -107,5 +113,5 @@ def ingest(
         content = with_content(arrived, path_col="target_path")
     if process is not None:
         fn, schema = process
-        return content.mapInArrow(fn, schema)
+        return process_files(content, fn, schema)
     return content

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from dropzone.functions import content as C
 from dropzone.functions import paths as P
 from dropzone.operators.pick import rank_rows
+from dropzone.session import ship_package
 
 
 def with_file_name(files: DataFrame) -> DataFrame:
@@ -128,6 +129,7 @@ def case_insensitive_collisions(files: DataFrame) -> DataFrame:
     Groups are counted by aggregation and joined back, so no group is ever
     gathered into one row.
     """
+    ship_package(files.sparkSession)
     folded = files.select("rel_path", fold_name("rel_path").alias("folded"))
     sizes = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     return folded.join(sizes, "folded").select("rel_path", "group_size")

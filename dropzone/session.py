@@ -37,3 +37,32 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run Python on executors (listing, moving, reading bytes)
+    call this before they start; the package is zipped on the driver and
+    distributed with ``addPyFile``, the standard way to ship PySpark code.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="dropzone-pyfiles-"), "dropzone.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(key)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dropzone import fsutil
+from dropzone.session import ship_package
 from dropzone.sources.listing import scan_files
 
 # Content bytes gathered into one output batch before it is handed to Spark.
@@ -45,6 +46,7 @@ def _with_content(batch: pa.RecordBatch, blobs) -> pa.RecordBatch:
 
 def with_content(files: DataFrame, path_col: str = "path") -> DataFrame:
     """Add a binary ``content`` column holding the exact bytes of each row's file."""
+    ship_package(files.sparkSession)
     out = T.StructType(list(files.schema.fields) + [T.StructField("content", T.BinaryType())])
     return files.mapInArrow(_reader(files.columns.index(path_col)), out)
 

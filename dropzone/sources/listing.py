@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
 from dropzone.functions import paths as P
-from dropzone.session import parallelism, scratch_dir
+from dropzone.session import parallelism, scratch_dir, ship_package
 
 # Entries one task lists below a frontier folder before handing the rest on.
 ENTRIES_PER_TASK = 20000
@@ -61,7 +61,7 @@ def _skipped_name(name: str) -> bool:
     return name.startswith(".") or name.startswith("_")
 
 
-def _walker(root_uri: str, all_files: bool, budget: int):
+def _walker(root_uri: str, all_files: bool, budget: int, spilled=None, found=None):
     root = fsutil.locate(root_uri)
 
     def join(rel: str, name: str) -> str:
@@ -137,6 +137,8 @@ def _walker(root_uri: str, all_files: bool, budget: int):
                 seen = 0
                 while queue:
                     if seen >= budget:
+                        if spilled is not None:
+                            spilled.add(len(queue))
                         for rel in queue:
                             rows["kind"].append("dir")
                             rows["rel_path"].append(rel)
@@ -151,6 +153,8 @@ def _walker(root_uri: str, all_files: bool, budget: int):
                         if kind == "dir":
                             queue.append(child)
                             continue
+                        if found is not None:
+                            found.add(1)
                         rows["kind"].append("file")
                         rows["rel_path"].append(child)
                         rows["size_bytes"].append(size)
@@ -181,20 +185,31 @@ def scan_files(spark: SparkSession, root: str, all_files: bool = False) -> DataF
     and ``rel_path`` its path below ``root``.  Raises ``FileNotFoundError``
     when ``root`` is not a folder.
     """
+    return list_tree(spark, root, all_files)[0]
+
+
+def list_tree(spark: SparkSession, root: str, all_files: bool = False) -> tuple[DataFrame, int]:
+    """:func:`scan_files` together with the number of files listed, which the
+    listing tasks count as they go, so a gate on it costs no extra job."""
+    ship_package(spark)
     loc = fsutil.locate(root)
     if not fsutil.exists_dir(loc.uri):
         raise FileNotFoundError(f"input folder does not exist: {root}")
     out_dir = scratch_dir(spark, "listing")
-    walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK)
     frontier = spark.createDataFrame([("",)], _FRONTIER)
     level = 0
     width = parallelism(spark) * 2
+    found = spark.sparkContext.accumulator(0)
     while True:
+        # Tasks report the folders they hand on, so no extra job is needed to
+        # learn whether another level follows.
+        spilled = spark.sparkContext.accumulator(0)
+        walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK, spilled, found)
         level_dir = f"{out_dir}/level={level}"
         frontier.mapInArrow(walk, _WALK_OUT).write.mode("overwrite").parquet(level_dir)
-        nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") == "dir")
-        if nxt.isEmpty():
+        if spilled.value == 0:
             break
+        nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") == "dir")
         frontier = nxt.select("rel_path").repartition(width, "rel_path")
         level += 1
     files = (
@@ -202,12 +217,13 @@ def scan_files(spark: SparkSession, root: str, all_files: bool = False) -> DataF
         .parquet(*[f"{out_dir}/level={i}" for i in range(level + 1)])
         .where(F.col("kind") == "file")
     )
-    return files.select(
+    listed = files.select(
         F.concat(F.lit(loc.uri.rstrip("/") + "/"), F.col("rel_path")).alias("path"),
         "rel_path",
         "size_bytes",
         "modified_at",
     )
+    return listed, found.value
 
 
 def empty_files(spark: SparkSession) -> DataFrame:

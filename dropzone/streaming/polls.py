@@ -55,8 +55,14 @@ def new_arrivals(spark: SparkSession, table: str) -> DataFrame:
 
 def track_current_state(log_stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep, per path, its newest observation by (poll_id, logged_at)."""
+    # Rows equal on (poll_id, logged_at) are ordered by their other values
+    # too, nulls lowest, so any replay or order of arrival picks the same row.
     order = F.struct(
-        F.col("last_poll_id"), F.col("logged_at"), F.col("entry_type"), F.col("size_bytes"), F.col("modified_at")
+        F.col("last_poll_id"),
+        F.col("logged_at"),
+        F.coalesce(F.col("entry_type"), F.lit("")),
+        F.coalesce(F.col("size_bytes"), F.lit(-1)),
+        F.coalesce(F.col("modified_at"), F.lit(0).cast("timestamp")),
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
