@@ -124,6 +124,26 @@ def parquet_rows(folder_uri: str) -> int:
     return total
 
 
+def move_folder(src_uri: str, dst_uri: str) -> None:
+    """Move a folder this process wrote to its final place (rename, or copy
+    then delete across file systems)."""
+    src, dst = local_path(src_uri), local_path(dst_uri)
+    if src is not None and dst is not None:
+        os.makedirs(os.path.dirname(dst), exist_ok=True)
+        try:
+            os.rename(src, dst)
+        except OSError as exc:
+            if exc.errno != 18:
+                raise
+            shutil.copytree(src, dst)
+            shutil.rmtree(src)
+        return
+    fs, s = arrow_fs(src_uri)
+    _, d = arrow_fs(dst_uri)
+    fs.create_dir(posixpath.dirname(d), recursive=True)
+    fs.move(s, d)
+
+
 def read_bytes(uri: str) -> bytes:
     """All bytes of a file, never decompressed or decoded."""
     lp = local_path(uri)

@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from dropzone import fsutil, schemas
 from dropzone.functions import paths as P
 from dropzone.operators.process import process_files
-from dropzone.operators.move import move_files, saved_moves
+from dropzone.operators.move import move_files, saved_moves, saved_moves_folder
 from dropzone.operators.pick import pick_files
 from dropzone.sources.content import with_content
-from dropzone.sources.listing import list_tree
+from dropzone.session import scratch_dir
+from dropzone.sources.listing import first_pass, list_tree
 
 CONTENT = T.StructType(list(schemas.MOVER_RECEIPTS.fields) + [T.StructField("content", T.BinaryType())])
 
@@ -79,12 +80,34 @@ def run_moves(
     moves = saved_moves(spark, state_dir, run_id)
     if moves is not None:
         return move_files(moves, state_dir, run_id, on_error)
+    staged = _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by)
+    if staged is not None:
+        folder, found = staged
+        if found == 0:
+            return None
+        fsutil.move_folder(folder, saved_moves_folder(state_dir, run_id))
+        return move_files(saved_moves(spark, state_dir, run_id), state_dir, run_id, on_error)
     moves, found = plan_counted_moves(spark, source, target, limit, all_files, order_by)
     if found == 0:
         return None
     return move_files(moves, state_dir, run_id, on_error, reuse_saved=False)
 
 
+def _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by):
+    """List, pick and write the move list in one job, below the checkpoint
+    folder.  Returns (folder, files listed), or None when the tree needs more
+    than one listing pass (then the level-by-level listing is used)."""
+    files, spilled, found = first_pass(spark, source, all_files)
+    if limit is not None:
+        files = pick_files(files, limit, order_by)
+    moves = files.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path"))
+    folder = scratch_dir(spark, "moves")
+    moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id)).write.parquet(folder)
+    if spilled.value > 0:
+        return None
+    return folder, found.value
+
+
 def ingest(
     spark: SparkSession,
     source: str,

@@ -226,5 +226,35 @@ def list_tree(spark: SparkSession, root: str, all_files: bool = False) -> tuple[
     return listed, found.value
 
 
+def first_pass(spark: SparkSession, root: str, all_files: bool = False):
+    """One walking job's worth of listing, as a lazy DataFrame of files.
+
+    Returns ``(files, spilled, found)``: the files a single pass of tasks
+    finds, and accumulators that, once an action has run the pass, say how
+    many folders were left for a further level (0 means the listing is
+    complete) and how many files were listed.  Callers that write the pass
+    straight into a table save the separate level table of a small tree.
+    """
+    ship_package(spark)
+    loc = fsutil.locate(root)
+    if not fsutil.exists_dir(loc.uri):
+        raise FileNotFoundError(f"input folder does not exist: {root}")
+    spilled = spark.sparkContext.accumulator(0)
+    found = spark.sparkContext.accumulator(0)
+    walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK, spilled, found)
+    files = (
+        spark.createDataFrame([("",)], _FRONTIER)
+        .mapInArrow(walk, _WALK_OUT)
+        .where(F.col("kind") == "file")
+        .select(
+            F.concat(F.lit(loc.uri.rstrip("/") + "/"), F.col("rel_path")).alias("path"),
+            "rel_path",
+            "size_bytes",
+            "modified_at",
+        )
+    )
+    return files, spilled, found
+
+
 def empty_files(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.FILES)

@@ -36,6 +36,19 @@ from dropzone.plans.ingest import check_locations
 # A file of any age is admitted: about a hundred years.
 MAX_FILE_AGE = "36500d"
 
+DISCOVERY_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+def _resolve_batch_paths_on_driver(spark: SparkSession, max_files: int) -> None:
+    """Each micro-batch is planned over its explicit file paths.  Above the
+    parallel-discovery threshold (32 by default) Spark checks them with a job
+    of one task per path, which costs seconds per batch.  On a local or
+    mounted file system a few hundred stat calls on the driver take
+    milliseconds, so the threshold is raised to the batch size there."""
+    current = int(spark.conf.get(DISCOVERY_THRESHOLD, "32"))
+    if current <= max_files:
+        spark.conf.set(DISCOVERY_THRESHOLD, str(max_files + 1))
+
 
 def new_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """A streaming DataFrame of files arriving below ``root``, in the listing
@@ -49,6 +62,8 @@ def new_files(spark: SparkSession, root: str, max_files: int | None = None) -> D
     )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
+        if loc.is_local:
+            _resolve_batch_paths_on_driver(spark, int(max_files))
     files = reader.load(loc.uri).select(
         "path",
         P.rel_path_below("path", loc.uri).alias("rel_path"),
