@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
-from dropzone.functions import paths as P
 from dropzone.operators.process import process_files
 from dropzone.operators.move import move_files, saved_moves, saved_moves_folder
+from dropzone.operators.naming import with_target_path
 from dropzone.operators.pick import pick_files
 from dropzone.sources.content import with_content
 from dropzone.session import scratch_dir
@@ -56,7 +56,7 @@ def plan_counted_moves(spark, source, target, limit=None, all_files=False, order
     files, found = list_tree(spark, source, all_files)
     if limit is not None:
         files = pick_files(files, limit, order_by)
-    return files.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path")), found
+    return with_target_path(files, fsutil.locate(target).uri), found
 
 
 def run_moves(
@@ -100,7 +100,7 @@ def _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by)
     files, spilled, found = first_pass(spark, source, all_files)
     if limit is not None:
         files = pick_files(files, limit, order_by)
-    moves = files.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path"))
+    moves = with_target_path(files, fsutil.locate(target).uri)
     folder = scratch_dir(spark, "moves")
     moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id)).write.parquet(folder)
     if spilled.value > 0:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from dropzone.functions import content as C
 from dropzone.functions import paths as P
+from dropzone.operators.lines import emit_lines
 from dropzone.operators.pick import rank_rows
 from dropzone.session import ship_package
 
@@ -49,10 +50,8 @@ def largest_files(files: DataFrame, n: int = 20) -> DataFrame:
 
 
 def lines_of(files: DataFrame) -> DataFrame:
-    """One row per text line of each file (see :func:`dropzone.functions.content.text_lines`)."""
-    return files.select("rel_path", F.posexplode(C.text_lines("content")).alias("pos", "line")).select(
-        "rel_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+    """One row per text line of each file (see :func:`dropzone.operators.lines.emit_lines`)."""
+    return emit_lines(files)
 
 
 def files_by_extension(files: DataFrame) -> DataFrame:

@@ -277,3 +277,19 @@ def test_receipts_are_read_back_once_per_file(spark, dirs):
     moved = move_files(plan_moves(spark, src, dst), state, "run:1 100%")
     assert moved.count() == 20 and moved.select("rel_path").distinct().count() == 20
     assert {r.run_id for r in moved.collect()} == {"run:1 100%"}
+
+
+def test_package_api_composes_like_the_intake_job(spark, dirs):
+    import dropzone as dz
+
+    src, dst, state = dirs
+    make(src, {"b/x.txt": b"x\n", "a.txt": b"a\r\nb"})
+    files = dz.scan_files(spark, src)
+    assert dz.has_data(files)
+    named = dz.with_file_name(files)
+    assert {r.rel_path: r.file_name for r in named.collect()} == {"b/x.txt": "x.txt", "a.txt": "a.txt"}
+    moves = dz.with_target_path(dz.pick_files(files, 1), "file:" + dst)
+    receipts = dz.move_files(moves, state, "api")
+    assert [(r.rel_path, r.status, r.target_path) for r in receipts.collect()] == [("a.txt", "moved", f"file:{dst}/a.txt")]
+    lines = dz.emit_lines(dz.read_content(spark, dst))
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "a\r"), (2, "b")]
