@@ -144,6 +144,21 @@ def move_folder(src_uri: str, dst_uri: str) -> None:
     fs.move(s, d)
 
 
+def write_text(uri: str, text: str) -> None:
+    """Write a small text file (table settings kept beside its data)."""
+    lp = local_path(uri)
+    if lp is not None:
+        os.makedirs(os.path.dirname(lp), exist_ok=True)
+        tmp = f"{lp}.{uuid.uuid4().hex}"
+        with open(tmp, "w") as fh:
+            fh.write(text)
+        os.replace(tmp, lp)
+        return
+    fs, p = arrow_fs(uri)
+    with fs.open_output_stream(p) as fh:
+        fh.write(text.encode())
+
+
 def read_bytes(uri: str) -> bytes:
     """All bytes of a file, never decompressed or decoded."""
     lp = local_path(uri)

@@ -11,6 +11,7 @@ or in another order, leaves the table unchanged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,10 @@ from pyspark.sql import types as T
 from dropzone import fsutil
 
 BUCKET = "_bucket"
+BUCKETS_FILE = "_buckets"
+
+# Rows per bucket aimed at when a keyed table is created.
+ROWS_PER_BUCKET = 2_000_000
 
 
 def _reduce(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -37,26 +42,39 @@ def upsert(
     folder: str,
     keys: Sequence[str],
     order: Column,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> None:
     """Merge ``batch`` into the keyed table at ``folder``.
 
     ``order`` is evaluated on each row; per key the row with the greatest
-    value wins (ties keep an arbitrary one of the tied rows).
+    value wins (ties keep an arbitrary one of the tied rows).  The number of
+    buckets is fixed when the table is created (from ``buckets``, or from the
+    size of the first batch) and kept with the table.
     """
     spark = batch.sparkSession
     schema = T.StructType([batch.schema[c] for c in batch.columns])
+    reduced = _reduce(batch, keys, order)
+    exists = fsutil.exists_file(f"{folder}/{BUCKETS_FILE}")
+    if exists:
+        buckets = int(fsutil.read_bytes(f"{folder}/{BUCKETS_FILE}").decode())
+    else:
+        if buckets is None:
+            buckets = max(16, min(8192, math.ceil(reduced.count() / ROWS_PER_BUCKET)))
+        # Recorded before any data, so every row ever written used this count.
+        fsutil.write_text(f"{folder}/{BUCKETS_FILE}", str(buckets))
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = _reduce(batch, keys, order).withColumn(BUCKET, bucket)
-    if fsutil.exists_dir(folder):
+    incoming = reduced.withColumn(BUCKET, bucket)
+    if exists:
         touched = incoming.select(BUCKET).distinct()
         stored = read_keyed(spark, folder, schema, with_bucket=True).join(F.broadcast(touched), BUCKET, "left_semi")
         merged = _reduce(incoming.unionByName(stored), list(keys) + [BUCKET], order)
         merged = merged.checkpoint(eager=True)
     else:
         merged = incoming
+    # Rebalancing by bucket lets adaptive execution split a bucket that holds
+    # a hot share of the keys over several writing tasks.
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

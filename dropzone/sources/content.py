@@ -9,17 +9,24 @@ build one huge batch.
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil
-from dropzone.session import ship_package
+from dropzone.session import parallelism, ship_package
 from dropzone.sources.listing import scan_files
 
 # Content bytes gathered into one output batch before it is handed to Spark.
 BATCH_BYTES = 64 << 20
 
+# Bytes and files one reading task takes on when a listing is spread out.
+BYTES_PER_READ_TASK = 64 << 20
+FILES_PER_READ_TASK = 2000
+
 
 def _reader(path_index: int):
     def run(batches):
@@ -44,13 +51,31 @@ def _with_content(batch: pa.RecordBatch, blobs) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(blobs, type=pa.binary())], schema=schema)
 
 
-def with_content(files: DataFrame, path_col: str = "path") -> DataFrame:
-    """Add a binary ``content`` column holding the exact bytes of each row's file."""
-    ship_package(files.sparkSession)
+def with_content(files: DataFrame, path_col: str = "path", spread: bool = True) -> DataFrame:
+    """Add a binary ``content`` column holding the exact bytes of each row's file.
+
+    With ``spread`` (and a ``size_bytes`` column) the rows are first spread
+    over enough tasks that each reads about 64 MB or 2,000 files: a listing
+    of a whole tree can arrive as a single partition, and reading all of its
+    bytes in one task would not scale.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    if spread and "size_bytes" in files.columns:
+        files = _spread(files, path_col)
     out = T.StructType(list(files.schema.fields) + [T.StructField("content", T.BinaryType())])
     return files.mapInArrow(_reader(files.columns.index(path_col)), out)
 
 
+def _spread(files: DataFrame, path_col: str) -> DataFrame:
+    n_files, n_bytes = files.agg(F.count(F.lit(1)), F.sum("size_bytes")).first()
+    if not n_files:
+        return files
+    tasks = max(math.ceil((n_bytes or 0) / BYTES_PER_READ_TASK), math.ceil(n_files / FILES_PER_READ_TASK))
+    tasks = max(1, min(tasks, parallelism(files.sparkSession) * 4))
+    return files.repartition(tasks, path_col) if tasks > 1 else files
+
+
 def read_content(spark: SparkSession, root_or_files, all_files: bool = False) -> DataFrame:
     """The bytes of every visible file below a folder, or of every row of a
     DataFrame with a ``path`` column: no decoding, no line-end changes, gzip
