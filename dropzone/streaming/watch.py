@@ -23,10 +23,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from dropzone import fsutil, schemas
 from dropzone.functions import paths as P
@@ -39,15 +40,71 @@ MAX_FILE_AGE = "36500d"
 DISCOVERY_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
-def _resolve_batch_paths_on_driver(spark: SparkSession, max_files: int) -> None:
-    """Each micro-batch is planned over its explicit file paths.  Above the
-    parallel-discovery threshold (32 by default) Spark checks them with a job
-    of one task per path, which costs seconds per batch.  On a local or
-    mounted file system a few hundred stat calls on the driver take
-    milliseconds, so the threshold is raised to the batch size there."""
-    current = int(spark.conf.get(DISCOVERY_THRESHOLD, "32"))
-    if current <= max_files:
-        spark.conf.set(DISCOVERY_THRESHOLD, str(max_files + 1))
+# Folders per listing level below which a local tree is listed on the driver.
+LOCAL_LISTING_THRESHOLD = 1_000_000
+
+
+class _DriverListing(StreamingQueryListener):
+    """Keeps Spark listing on the driver while local-tree watchers run.
+
+    The file source lists the whole tree on every trigger and plans each
+    micro-batch over its explicit paths; above the parallel-discovery
+    threshold (32 paths or folders) each of those is a Spark job, costing
+    seconds per trigger where a local listing takes milliseconds.  The
+    threshold is raised while at least one such watcher runs and the
+    session's own value is put back when the last one ends, so the session's
+    other reads keep their setting.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.watchers: set[str] = set()
+        self.previous: str | None = None
+        self.lock = threading.Lock()
+
+    def enter(self) -> None:
+        with self.lock:
+            if not self.watchers:
+                self.previous = self.spark.conf.get(DISCOVERY_THRESHOLD, None)
+                self.spark.conf.set(DISCOVERY_THRESHOLD, str(LOCAL_LISTING_THRESHOLD))
+
+    def started(self, query_id: str) -> None:
+        with self.lock:
+            self.watchers.add(query_id)
+
+    def leave(self, query_id: str | None) -> None:
+        with self.lock:
+            self.watchers.discard(query_id)
+            if not self.watchers:
+                if self.previous is None:
+                    self.spark.conf.unset(DISCOVERY_THRESHOLD)
+                else:
+                    self.spark.conf.set(DISCOVERY_THRESHOLD, self.previous)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.id) in self.watchers:
+            self.leave(str(event.id))
+
+
+_listeners: dict[str, _DriverListing] = {}
+
+
+def _driver_listing(spark: SparkSession) -> _DriverListing:
+    key = spark.sparkContext.applicationId
+    listener = _listeners.get(key)
+    if listener is None:
+        listener = _listeners[key] = _DriverListing(spark)
+        spark.streams.addListener(listener)
+    return listener
 
 
 def new_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -62,8 +119,6 @@ def new_files(spark: SparkSession, root: str, max_files: int | None = None) -> D
     )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-        if loc.is_local:
-            _resolve_batch_paths_on_driver(spark, int(max_files))
     files = reader.load(loc.uri).select(
         "path",
         P.rel_path_below("path", loc.uri).alias("rel_path"),
@@ -94,7 +149,19 @@ def watch_directory(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.start()
+    if not fsutil.locate(root).is_local:
+        return writer.start()
+    listing = _driver_listing(spark)
+    listing.enter()
+    try:
+        query = writer.start()
+    except Exception:
+        listing.leave(None)
+        raise
+    listing.started(str(query.id))
+    if not query.isActive:
+        listing.leave(str(query.id))
+    return query
 
 
 def stream_run_id(checkpoint: str, batch_id: int) -> str:
