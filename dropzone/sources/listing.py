@@ -210,7 +210,8 @@ def list_tree(spark: SparkSession, root: str, all_files: bool = False) -> tuple[
         if spilled.value == 0:
             break
         nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") == "dir")
-        frontier = nxt.select("rel_path").repartition(width, "rel_path")
+        # As many tasks as folders handed on, up to twice the cluster's cores.
+        frontier = nxt.select("rel_path").repartition(max(1, min(width, spilled.value)), "rel_path")
         level += 1
     files = (
         spark.read.schema(_WALK_OUT)
