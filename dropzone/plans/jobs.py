@@ -281,3 +281,8 @@ def repeatedly_picked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_config_check(read_table(spark, tables_dir, "intake_runs"))
+
+
+def receipt_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that a finished batch run left waiting without a receipt."""
+    return runs.receipt_gaps(read_table(spark, tables_dir, "intake_runs"), _receipts(spark, tables_dir), _log(spark, tables_dir))

@@ -147,3 +147,21 @@ def test_upsert_keeps_the_greatest_order_per_key(spark, tmp_path):
     upsert(spark.createDataFrame([("a", 1), ("b", 5)], schema), folder, ["k"], F.col("v"), buckets=4)
     upsert(spark.createDataFrame([("a", 3), ("b", 2), ("c", 0)], schema), folder, ["k"], F.col("v"), buckets=4)
     assert sorted(tuple(r) for r in read_keyed(spark, folder, schema).collect()) == [("a", 3), ("b", 5), ("c", 0)]
+
+
+def test_as_of_matches_nearest_poll_across_days(spark):
+    from dropzone.plans.runs import _as_of
+
+    d = dt.datetime
+    polls = spark.createDataFrame(
+        [(1, d(2026, 11, 1, 10)), (2, d(2026, 11, 1, 23, 50)), (3, d(2026, 11, 3, 0, 5)), (4, d(2026, 11, 3, 12))],
+        "poll_id long, at timestamp",
+    )
+    events = spark.createDataFrame(
+        [("early", d(2026, 11, 1, 9)), ("same", d(2026, 11, 1, 10)), ("gap_day", d(2026, 11, 2, 12)), ("late", d(2026, 11, 4, 1))],
+        "event_id string, t timestamp",
+    )
+    back = {r.event_id: r.poll_id for r in _as_of(events, polls, "t", forward=False).collect()}
+    ahead = {r.event_id: r.poll_id for r in _as_of(events, polls, "t", forward=True).collect()}
+    assert back == {"early": None, "same": 1, "gap_day": 2, "late": 4}
+    assert ahead == {"early": 1, "same": 1, "gap_day": 3, "late": None}
