@@ -84,38 +84,47 @@ def process_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def files_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files and bytes per lower-cased file extension."""
     return inventory.files_by_extension(_inbox(spark, tables_dir, "length"))
 
 
 def approx_size_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 file size per producer folder, for sizing partitions."""
     return inventory.size_percentiles(_inbox(spark, tables_dir, "length"))
 
 
 def backlog_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What waits per producer folder: files, bytes, oldest and newest modification."""
     return inventory.backlog_by_folder(_inbox(spark, tables_dir, "length", "modification_time"))
 
 
 def oldest_waiting_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 inbox files waiting longest, by modification time."""
     return inventory.oldest_files(_inbox(spark, tables_dir, "length", "modification_time"), 20)
 
 
 def largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inbox files."""
     return inventory.largest_files(_inbox(spark, tables_dir, "length"), 20)
 
 
 def skipped_by_default_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files the default listing leaves behind, with the first reason that applies."""
     return inventory.skipped_by_default_scan(_inbox(spark, tables_dir, "length"))
 
 
 def awkward_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox paths whose names need care: white space, non-ASCII, ':' or other specials."""
     return inventory.awkward_names(_inbox(spark, tables_dir))
 
 
 def basename_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base names shared by several inbox files, which would clash in one flat folder."""
     return inventory.basename_collisions(_inbox(spark, tables_dir))
 
 
 def case_insensitive_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox paths that collide once case and Unicode form are folded."""
     return inventory.case_insensitive_collisions(_inbox(spark, tables_dir))
 
 
@@ -125,14 +134,17 @@ def archive_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of non-empty inbox files with byte-identical content."""
     return inventory.duplicate_content_groups(_inbox(spark, tables_dir, "length", "modification_time", "content"))
 
 
 def content_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 and SHA-256 of every inbox file's raw bytes."""
     return inventory.content_digests(_inbox(spark, tables_dir, "length", "content"))
 
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per non-empty inbox file: gzip, BOM, UTF-8 validity, CR, NUL, final LF, line count."""
     return inventory.encoding_report(_inbox(spark, tables_dir, "length", "content"))
 
 
@@ -140,42 +152,52 @@ def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_poll_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The poll log without rows delivered twice."""
     return polls.dedupe(_log(spark, tables_dir))
 
 
 def file_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched file path: first and last poll seen, polls seen in, gone by the end."""
     return polls.file_presence(_log(spark, tables_dir))
 
 
 def ready_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files unchanged over the last two polls, so no longer being written."""
     return polls.ready_files(_log(spark, tables_dir))
 
 
 def growing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose size changed between neighbouring polls."""
     return polls.growing_files(_log(spark, tables_dir))
 
 
 def backlog_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files waiting, their bytes, and links seen, at every poll."""
     return polls.backlog_per_poll(_log(spark, tables_dir))
 
 
 def stuck_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files still waiting at the last poll after at least a day."""
     return polls.stuck_files(_log(spark, tables_dir))
 
 
 def reused_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths that vanished and reappeared: new files under used names."""
     return polls.reused_paths(_log(spark, tables_dir))
 
 
 def symlink_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbolic links the watcher saw, which the mover refuses."""
     return polls.symlink_entries(_log(spark, tables_dir))
 
 
 def approx_distinct_paths_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct paths per UTC day of polling."""
     return polls.distinct_paths_per_day(_log(spark, tables_dir))
 
 
 def tree_vs_last_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inbox tree against the last poll: missing entries and size disagreements."""
     return polls.tree_vs_last_poll(_inbox(spark, tables_dir, "length"), _log(spark, tables_dir))
 
 
@@ -228,22 +250,27 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_status_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's latest intake outcome across runs."""
     return runs.latest_status_per_file(_receipts(spark, tables_dir))
 
 
 def failed_moves_by_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed moves grouped by kind of error."""
     return runs.failed_moves_by_error(_receipts(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch run: state, duration, files by outcome and bytes moved."""
     return runs.run_summary(read_table(spark, tables_dir, "intake_runs"), _receipts(spark, tables_dir))
 
 
 def daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily intake throughput in files and megabytes per second of run time."""
     return runs.daily_throughput(read_table(spark, tables_dir, "intake_runs"), _receipts(spark, tables_dir))
 
 
 def receipt_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest arrived receipt per file checked against the archive and the inbox."""
     return runs.receipt_reconciliation(
         _receipts(spark, tables_dir),
         read_table(spark, tables_dir, "archive_files").select("path", "length"),
@@ -253,16 +280,19 @@ def receipt_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unreceipted_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files that no arrived receipt accounts for."""
     return runs.unreceipted_archive_files(
         _archive(spark, tables_dir, "length", "modification_time"), _receipts(spark, tables_dir)
     )
 
 
 def run_gate_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each run's gate found something to ingest."""
     return runs.run_gate_outcomes(read_table(spark, tables_dir, "intake_runs"), read_table(spark, tables_dir, "task_results"))
 
 
 def legacy_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-file runs: what each picked and reported, and whether it reached the archive."""
     return runs.legacy_run_audit(
         read_table(spark, tables_dir, "intake_runs"),
         read_table(spark, tables_dir, "task_results"),
@@ -272,6 +302,7 @@ def legacy_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeatedly_picked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names the one-file workflow picked in several runs."""
     return runs.repeatedly_picked_files(
         read_table(spark, tables_dir, "task_results"),
         read_table(spark, tables_dir, "archive_files").select("path"),
@@ -280,6 +311,7 @@ def repeatedly_picked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's parsed parameters, flagging a target inside the source."""
     return runs.run_config_check(read_table(spark, tables_dir, "intake_runs"))
 
 
