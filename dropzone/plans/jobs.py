@@ -129,6 +129,7 @@ def case_insensitive_collisions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def archive_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files whose relative path already exists in the archive."""
     cols = ("length", "modification_time", "content")
     return inventory.archive_overwrites(_inbox(spark, tables_dir, *cols), _archive(spark, tables_dir, *cols))
 
