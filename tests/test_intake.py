@@ -100,6 +100,7 @@ def test_default_listing_skips_what_spark_skips_and_all_files_takes_it(spark, di
 def test_symlinks_are_listed_by_default_but_refused_by_the_mover(spark, dirs, tmp_path):
     src, dst, state = dirs
     outside = tmp_path / "outside"
+    # A made-up file outside the tree, standing for data a link must not expose.
     make(str(outside), {"secret.txt": b"s"})
     make(src, {"real.txt": b"r"})
     os.symlink(outside / "secret.txt", os.path.join(src, "link.txt"))

@@ -68,6 +68,7 @@ def test_target_path_never_drops_or_doubles_a_separator(spark):
 
 
 def _receipt_rows():
+    # Receipts and error texts made up for the test.
     t = dt.datetime(2026, 11, 7, 2, 30)
     s = dt.timedelta(seconds=1)
     return [
