@@ -101,3 +101,26 @@ def test_streamed_poll_reports_equal_batch_reports(spark, tmp_path):
     assert state["a"].last_poll_id == 8 and state["a"].size_bytes == 80 and state["a"].present_at_end
     assert state["b"].last_poll_id == 7 and not state["b"].present_at_end
     assert state["l"].entry_type == "symlink"
+
+
+def test_polling_watch_picks_up_new_files_and_restores_the_session(spark, tmp_path):
+    from dropzone.streaming.watch import DISCOVERY_THRESHOLD
+
+    src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
+    make(src, {"first.txt": b"1"})
+    before = spark.conf.get(DISCOVERY_THRESHOLD)
+    query = watch_and_ingest(spark, src, dst, state, ckpt, max_files=10, every="1 second")
+    try:
+        query.processAllAvailable()
+        make(src, {"later/second.txt": b"22"})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tree(dst) == {"first.txt": b"1", "later/second.txt": b"22"} and tree(src) == {}
+    import time
+
+    for _ in range(50):
+        if spark.conf.get(DISCOVERY_THRESHOLD) == before:
+            break
+        time.sleep(0.1)
+    assert spark.conf.get(DISCOVERY_THRESHOLD) == before
