@@ -159,6 +159,16 @@ def write_text(uri: str, text: str) -> None:
         fh.write(text.encode())
 
 
+def remove_own_folder(uri: str) -> None:
+    """Delete a scratch folder that this process created in the same run."""
+    lp = local_path(uri)
+    if lp is not None:
+        shutil.rmtree(lp, ignore_errors=True)
+        return
+    fs, p = arrow_fs(uri)
+    fs.delete_dir(p)
+
+
 def read_bytes(uri: str) -> bytes:
     """All bytes of a file, never decompressed or decoded."""
     lp = local_path(uri)

@@ -22,7 +22,7 @@ from dropzone.operators.naming import with_target_path
 from dropzone.operators.pick import pick_files
 from dropzone.sources.content import with_content
 from dropzone.session import scratch_dir
-from dropzone.sources.listing import first_pass, list_tree
+from dropzone.sources.listing import first_pass, list_tree_in
 
 CONTENT = T.StructType(list(schemas.MOVER_RECEIPTS.fields) + [T.StructField("content", T.BinaryType())])
 
@@ -53,10 +53,15 @@ def plan_moves(
 
 def plan_counted_moves(spark, source, target, limit=None, all_files=False, order_by=("rel_path",)):
     """:func:`plan_moves` and how many files the listing found."""
-    files, found = list_tree(spark, source, all_files)
+    moves, found, _folder = _plan_listed(spark, source, target, limit, all_files, order_by)
+    return moves, found
+
+
+def _plan_listed(spark, source, target, limit, all_files, order_by):
+    files, found, folder = list_tree_in(spark, source, all_files)
     if limit is not None:
         files = pick_files(files, limit, order_by)
-    return with_target_path(files, fsutil.locate(target).uri), found
+    return with_target_path(files, fsutil.locate(target).uri), found, folder
 
 
 def run_moves(
@@ -87,10 +92,14 @@ def run_moves(
             return None
         fsutil.move_folder(folder, saved_moves_folder(state_dir, run_id))
         return move_files(saved_moves(spark, state_dir, run_id), state_dir, run_id, on_error)
-    moves, found = plan_counted_moves(spark, source, target, limit, all_files, order_by)
-    if found == 0:
-        return None
-    return move_files(moves, state_dir, run_id, on_error, reuse_saved=False)
+    moves, found, listing = _plan_listed(spark, source, target, limit, all_files, order_by)
+    try:
+        if found == 0:
+            return None
+        return move_files(moves, state_dir, run_id, on_error, reuse_saved=False)
+    finally:
+        # Once the move list is saved under state_dir the listing is not read again.
+        fsutil.remove_own_folder(listing)
 
 
 def _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by):
@@ -104,7 +113,10 @@ def _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by)
     folder = scratch_dir(spark, "moves")
     moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id)).write.parquet(folder)
     if spilled.value > 0:
+        fsutil.remove_own_folder(folder)
         return None
+    if found.value == 0:
+        fsutil.remove_own_folder(folder)
     return folder, found.value
 
 

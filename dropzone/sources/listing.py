@@ -191,6 +191,13 @@ def scan_files(spark: SparkSession, root: str, all_files: bool = False) -> DataF
 def list_tree(spark: SparkSession, root: str, all_files: bool = False) -> tuple[DataFrame, int]:
     """:func:`scan_files` together with the number of files listed, which the
     listing tasks count as they go, so a gate on it costs no extra job."""
+    files, found, _folder = list_tree_in(spark, root, all_files)
+    return files, found
+
+
+def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tuple[DataFrame, int, str]:
+    """:func:`list_tree` and the folder holding the listing's tables, for a
+    caller that copies the listing elsewhere and then removes that folder."""
     ship_package(spark)
     loc = fsutil.locate(root)
     if not fsutil.exists_dir(loc.uri):
@@ -224,7 +231,7 @@ def list_tree(spark: SparkSession, root: str, all_files: bool = False) -> tuple[
         "size_bytes",
         "modified_at",
     )
-    return listed, found.value
+    return listed, found.value, out_dir
 
 
 def first_pass(spark: SparkSession, root: str, all_files: bool = False):

@@ -294,3 +294,19 @@ def test_package_api_composes_like_the_intake_job(spark, dirs):
     assert [(r.rel_path, r.status, r.target_path) for r in receipts.collect()] == [("a.txt", "moved", f"file:{dst}/a.txt")]
     lines = dz.emit_lines(dz.read_content(spark, dst))
     assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [(1, "a\r"), (2, "b")]
+
+
+def test_intake_of_a_tree_that_needs_several_listing_passes(spark, dirs, monkeypatch):
+    from dropzone.sources import listing
+    from dropzone.session import checkpoint_root
+
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", 4)
+    src, dst, state = dirs
+    files = {f"a{i}/b{j}/c{k}.txt": f"{i}{j}{k}".encode() for i in range(3) for j in range(3) for k in range(4)}
+    make(src, {**files, "a0/.skip": b"h"})
+    root = checkpoint_root(spark).replace("file:", "")
+    before = {n for n in os.listdir(root) if n.startswith("listing-")}
+    rows = ingest(spark, src, dst, state, "deep").collect()
+    assert sorted(r.rel_path for r in rows) == sorted(files) and {r.status for r in rows} == {"moved"}
+    assert tree(dst) == files and tree(src) == {"a0/.skip": b"h"}
+    assert {n for n in os.listdir(root) if n.startswith("listing-")} == before
