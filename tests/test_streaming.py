@@ -1,6 +1,7 @@
 """The streaming intake and the streaming poll-log reports."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -39,10 +40,12 @@ def test_restart_delivers_only_new_files_and_ignores_reused_names(spark, tmp_pat
     make(src, {"a.txt": b"first", "b.txt": b"b"})
     watch_and_ingest(spark, src, dst, state, ckpt, max_files=10).awaitTermination()
     first = {r.run_id for r in receipts(spark, state).collect()}
-    make(src, {"c.txt": b"c", "a.txt": b"second"})
+    make(src, {"c.txt": b"c", "a.txt": b"second", "old/late.txt": b"copied in late"})
+    month_ago = int((time.time() - 30 * 86400) * 1e9)
+    os.utime(os.path.join(src, "old/late.txt"), ns=(month_ago, month_ago))
     watch_and_ingest(spark, src, dst, state, ckpt, max_files=10).awaitTermination()
     new = [r.rel_path for r in receipts(spark, state).where(~F.col("run_id").isin(list(first))).collect()]
-    assert new == ["c.txt"]
+    assert sorted(new) == ["c.txt", "old/late.txt"]
     assert tree(src) == {"a.txt": b"second"}
     ingest(spark, src, dst, state, "batch-sweep").count()
     assert tree(dst)["a.txt"] == b"second"
@@ -117,8 +120,6 @@ def test_polling_watch_picks_up_new_files_and_restores_the_session(spark, tmp_pa
     finally:
         query.stop()
     assert tree(dst) == {"first.txt": b"1", "later/second.txt": b"22"} and tree(src) == {}
-    import time
-
     for _ in range(50):
         if spark.conf.get(DISCOVERY_THRESHOLD) == before:
             break
