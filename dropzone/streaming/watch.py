@@ -107,15 +107,24 @@ def _driver_listing(spark: SparkSession) -> _DriverListing:
     return listener
 
 
-def new_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def new_files(
+    spark: SparkSession, root: str, max_files: int | None = None, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """A streaming DataFrame of files arriving below ``root``, in the listing
-    shape ``path, rel_path, size_bytes, modified_at``."""
+    shape ``path, rel_path, size_bytes, modified_at``.
+
+    ``max_file_age`` is how much older than the newest file seen a file may
+    be and still be delivered.  The file source remembers every path for that
+    long, so the default (a century) admits any late copy but lets that
+    memory grow with every file ever delivered; a bounded age (say ``"30d"``)
+    caps it, and a periodic batch ``ingest`` then sweeps older late copies.
+    """
     loc = fsutil.locate(root)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(schemas.BINARY_FILE)
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFileAge", max_file_age)
     )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -136,6 +145,7 @@ def watch_directory(
     max_files: int | None = None,
     every: str | None = None,
     name: str | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch of new files to ``on_batch``.
 
@@ -143,7 +153,7 @@ def watch_directory(
     batches and stops (``availableNow``); with ``every`` (say ``"1 minute"``)
     it keeps polling.  The checkpoint makes a restart resume where it stopped.
     """
-    writer = new_files(spark, root, max_files).writeStream.foreachBatch(on_batch).option(
+    writer = new_files(spark, root, max_files, max_file_age).writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", checkpoint
     )
     if name:
@@ -203,6 +213,7 @@ def watch_and_ingest(
     max_files: int | None = None,
     every: str | None = None,
     on_error: str = "raise",
+    max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Streaming intake: move every new file below ``source`` to ``target``,
     one receipt table per micro-batch under ``state_dir``."""
@@ -210,5 +221,11 @@ def watch_and_ingest(
     if fsutil.is_inside(checkpoint, source):
         raise ValueError("the checkpoint folder lies inside the source folder")
     return watch_directory(
-        spark, source, checkpoint, ingest_batch(target, state_dir, checkpoint, on_error), max_files, every
+        spark,
+        source,
+        checkpoint,
+        ingest_batch(target, state_dir, checkpoint, on_error),
+        max_files,
+        every,
+        max_file_age=max_file_age,
     )
