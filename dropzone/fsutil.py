@@ -78,10 +78,21 @@ def is_inside(inner: str, outer: str) -> bool:
     return a.path == b.path or a.path.startswith(base + "/")
 
 
+# Spark's Hadoop names for S3, which pyarrow knows as plain s3://.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def arrow_fs(uri: str):
-    """A ``pyarrow.fs`` file system and the path within it, for non-local URIs."""
+    """A ``pyarrow.fs`` file system and the path within it, for non-local URIs.
+
+    ``s3a://`` and ``s3n://`` name the same buckets as ``s3://``; HDFS needs
+    the libhdfs library that pyarrow loads.
+    """
     from pyarrow import fs as pafs
 
+    scheme, sep, rest = uri.partition("://")
+    if sep and scheme.lower() in _ARROW_SCHEMES:
+        uri = f"{_ARROW_SCHEMES[scheme.lower()]}://{rest}"
     return pafs.FileSystem.from_uri(uri)
 
 
