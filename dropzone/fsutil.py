@@ -191,6 +191,30 @@ def read_bytes(uri: str) -> bytes:
         return fh.read()
 
 
+# Concurrent calls one task makes against a remote store, where each call
+# waits on the network; local calls run one at a time.
+REMOTE_IO_THREADS = 16
+
+
+def io_map(fn, items, remote: bool):
+    """``[fn(x) for x in items]``, with the calls overlapped for remote stores.
+
+    Results keep the order of ``items``.
+    """
+    items = list(items)
+    threads = REMOTE_IO_THREADS if remote else 1
+    if threads <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
+def is_remote(uri: str) -> bool:
+    return local_path(uri) is None
+
+
 def error_text(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}"
 

@@ -91,35 +91,35 @@ def save_moves(moves: DataFrame, state_dir: str, run_id: str, reuse: bool = True
 
 
 def _mover(failures=None):
+    def move_one(movers, row):
+        path, rel, size, target = row
+        root = path[: len(path) - len(rel) - 1] if rel and path.endswith("/" + rel) else None
+        if root is None or target is None:
+            return schemas.FAILED, f"refused: '{path}' is not below its source folder", None
+        mover = movers.get(root)
+        if mover is None:
+            mover = movers[root] = fsutil.Mover(root)
+        if mover.through_link(rel):
+            return schemas.FAILED, f"refused: '{fsutil.local_path(path) or path}' passes through a symbolic link", None
+        return mover.move(path, target, size)
+
     def run(batches):
         movers: dict[str, fsutil.Mover] = {}
         for batch in batches:
             cols = batch.to_pydict()
+            rows = list(zip(cols["path"], cols["rel_path"], cols["size_bytes"], cols["target_path"]))
+            remote = bool(rows) and fsutil.is_remote(rows[0][0])
+            results = fsutil.io_map(lambda row: move_one(movers, row), rows, remote)
             out = {name: [] for name in _RECEIPT_ARROW.names}
-            for i in range(batch.num_rows):
-                path, rel = cols["path"][i], cols["rel_path"][i]
-                size, target = cols["size_bytes"][i], cols["target_path"][i]
-                root = path[: len(path) - len(rel) - 1] if rel and path.endswith("/" + rel) else None
-                replaced = None
-                if root is None or target is None:
-                    status, error = schemas.FAILED, f"refused: '{path}' is not below its source folder"
-                else:
-                    mover = movers.get(root)
-                    if mover is None:
-                        mover = movers[root] = fsutil.Mover(root)
-                    if mover.through_link(rel):
-                        status = schemas.FAILED
-                        error = f"refused: '{fsutil.local_path(path) or path}' passes through a symbolic link"
-                    else:
-                        status, error, replaced = mover.move(path, target, size)
+            for i, (status, error, replaced) in enumerate(results):
                 if status == schemas.FAILED and failures is not None:
                     failures.add(1)
                 out["run_id"].append(cols["run_id"][i])
-                out["rel_path"].append(rel)
-                out["path"].append(path)
-                out["size_bytes"].append(size)
+                out["rel_path"].append(cols["rel_path"][i])
+                out["path"].append(cols["path"][i])
+                out["size_bytes"].append(cols["size_bytes"][i])
                 out["modified_at"].append(cols["modified_at"][i])
-                out["target_path"].append(target)
+                out["target_path"].append(cols["target_path"][i])
                 out["status"].append(status)
                 out["error"].append(error)
                 out["recorded_at"].append(time.time_ns() // 1000)

@@ -33,13 +33,18 @@ def _reader(path_index: int):
         for batch in batches:
             paths = batch.column(path_index).to_pylist()
             start, size, blobs = 0, 0, []
-            for i, p in enumerate(paths):
-                data = fsutil.read_bytes(p)
-                blobs.append(data)
-                size += len(data)
-                if size >= BATCH_BYTES:
-                    yield _with_content(batch.slice(start, i + 1 - start), blobs)
-                    start, size, blobs = i + 1, 0, []
+            remote = bool(paths) and fsutil.is_remote(paths[0])
+            # Read ahead in slices so a remote store's waits overlap, while a
+            # slice's bytes are all that is held beyond the current output batch.
+            step = 4 * fsutil.REMOTE_IO_THREADS if remote else len(paths) or 1
+            for lo in range(0, len(paths), step):
+                for offset, data in enumerate(fsutil.io_map(fsutil.read_bytes, paths[lo : lo + step], remote)):
+                    i = lo + offset
+                    blobs.append(data)
+                    size += len(data)
+                    if size >= BATCH_BYTES:
+                        yield _with_content(batch.slice(start, i + 1 - start), blobs)
+                        start, size, blobs = i + 1, 0, []
             if start < len(paths):
                 yield _with_content(batch.slice(start), blobs)
 

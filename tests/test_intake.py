@@ -310,3 +310,36 @@ def test_intake_of_a_tree_that_needs_several_listing_passes(spark, dirs, monkeyp
     assert sorted(r.rel_path for r in rows) == sorted(files) and {r.status for r in rows} == {"moved"}
     assert tree(dst) == files and tree(src) == {"a0/.skip": b"h"}
     assert {n for n in os.listdir(root) if n.startswith("listing-")} == before
+
+
+def test_overlapped_file_calls_keep_rows_and_order(tmp_path, monkeypatch):
+    """The mover and reader task functions, run here with the threaded path
+    forced on, keep every row and its order."""
+    import pyarrow as pa
+
+    from dropzone import fsutil
+    from dropzone.operators.move import _mover
+    from dropzone.sources.content import _reader
+
+    monkeypatch.setattr(fsutil, "is_remote", lambda uri: True)
+    src, dst = tmp_path / "in", tmp_path / "out"
+    files = {f"t/{i:03d}.bin": bytes([i % 251]) * (i + 1) for i in range(60)}
+    make(str(src), files)
+    rels = sorted(files)
+    batch = pa.RecordBatch.from_pydict(
+        {
+            "path": [f"file:{src}/{r}" for r in rels],
+            "rel_path": rels,
+            "size_bytes": [len(files[r]) for r in rels],
+            "modified_at": pa.array([0] * len(rels), pa.timestamp("us", tz="UTC")),
+            "target_path": [f"file:{dst}/{r}" for r in rels],
+            "run_id": ["threads"] * len(rels),
+        }
+    )
+    out = pa.Table.from_batches(list(_mover()(iter([batch]))))
+    assert out.column("rel_path").to_pylist() == rels
+    assert set(out.column("status").to_pylist()) == {"moved"} and tree(str(dst)) == files
+    back = pa.RecordBatch.from_pydict({"path": [f"file:{dst}/{r}" for r in rels], "rel_path": rels})
+    read = pa.Table.from_batches(list(_reader(0)(iter([back]))))
+    assert read.column("rel_path").to_pylist() == rels
+    assert [bytes(b) for b in read.column("content").to_pylist()] == [files[r] for r in rels]
