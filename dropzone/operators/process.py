@@ -1,8 +1,10 @@
 """Apply a user function to file bytes on the executors.
 
-The function follows ``mapInArrow``: it receives an iterator of Arrow record
-batches holding the rows (with their ``content``) and yields batches of its
-own schema.  Arrow batches cross the JVM/Python boundary, never single rows.
+By default the function follows ``mapInArrow``: it receives an iterator of
+Arrow record batches holding the rows (with their ``content``) and yields
+batches of its own schema.  With ``style="pandas"`` it follows
+``mapInPandas`` and receives pandas DataFrames instead.  Either way batches,
+never single rows, cross the JVM/Python boundary.
 """
 
 from __future__ import annotations
@@ -17,8 +19,12 @@ from pyspark.sql import types as T
 from dropzone.session import ship_package
 
 
-def process_files(content: DataFrame, fn: Callable, schema: T.StructType | str) -> DataFrame:
+def process_files(content: DataFrame, fn: Callable, schema: T.StructType | str, style: str = "arrow") -> DataFrame:
     ship_package(content.sparkSession)
+    if style == "pandas":
+        return content.mapInPandas(fn, schema)
+    if style != "arrow":
+        raise ValueError("style must be 'arrow' or 'pandas'")
     return content.mapInArrow(fn, schema)
 
 

@@ -9,7 +9,7 @@ is a Spark job, and no file list passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ from dropzone.sources.listing import first_pass, list_tree_in
 
 CONTENT = T.StructType(list(schemas.MOVER_RECEIPTS.fields) + [T.StructField("content", T.BinaryType())])
 
-Process = tuple[Callable, T.StructType | str]
+# (fn, schema) for a mapInArrow function, or (fn, schema, "pandas") for mapInPandas.
+Process = tuple
 
 
 def check_locations(source: str, target: str, state_dir: str) -> None:
@@ -137,8 +138,9 @@ def ingest(
     The result has the receipt columns plus ``content``, the bytes read from
     the target after the move, for files whose status is ``moved`` or
     ``already_moved``.  With ``process=(fn, schema)`` the result is instead
-    ``fn`` applied with ``mapInArrow`` to those rows, on the executors.  An
-    empty source gives an empty result and writes nothing.
+    ``fn`` applied with ``mapInArrow`` to those rows, on the executors
+    (``process=(fn, schema, "pandas")`` uses ``mapInPandas``).  An empty
+    source gives an empty result and writes nothing.
     """
     receipts = run_moves(spark, source, target, state_dir, run_id, limit, all_files, order_by, on_error)
     if receipts is None:
@@ -147,6 +149,5 @@ def ingest(
         arrived = receipts.where(F.col("status").isin(schemas.MOVED, schemas.ALREADY_MOVED))
         content = with_content(arrived, path_col="target_path")
     if process is not None:
-        fn, schema = process
-        return process_files(content, fn, schema)
+        return process_files(content, *process)
     return content

@@ -343,3 +343,15 @@ def test_overlapped_file_calls_keep_rows_and_order(tmp_path, monkeypatch):
     read = pa.Table.from_batches(list(_reader(0)(iter([back]))))
     assert read.column("rel_path").to_pylist() == rels
     assert [bytes(b) for b in read.column("content").to_pylist()] == [files[r] for r in rels]
+
+
+def test_process_hook_accepts_a_pandas_function(spark, dirs):
+    src, dst, state = dirs
+    make(src, {"a": b"x\ny\n", "b/c": b"\xff\xfe"})
+
+    def sizes_and_heads(frames):
+        for pdf in frames:
+            yield pdf.assign(head=pdf["content"].map(lambda b: bytes(b[:1]).hex()))[["rel_path", "size_bytes", "head"]]
+
+    rows = ingest(spark, src, dst, state, "pd", process=(sizes_and_heads, "rel_path string, size_bytes long, head string", "pandas")).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 4, "78"), ("b/c", 2, "ff")]
