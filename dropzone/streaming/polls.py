@@ -38,12 +38,19 @@ def _start(stream: DataFrame, fn, checkpoint: str, every: str | None) -> Streami
     return writer.start()
 
 
-def track_first_polls(log_stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep, per file path, the first poll that saw it."""
+def track_first_polls(
+    log_stream: DataFrame, table: str, checkpoint: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep, per file path, the first poll that saw it.
+
+    ``buckets`` fixes the table's bucket count when it is created; without it
+    the first micro-batch's size decides, which suits a stream that starts
+    with a backlog.  Give it for a stream that starts small but will grow.
+    """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         files = batch.where(F.col("entry_type") == FILE).select("rel_path", "poll_id")
-        upsert(files, table, ["rel_path"], -F.col("poll_id"))
+        upsert(files, table, ["rel_path"], -F.col("poll_id"), buckets)
 
     return _start(log_stream, merge, checkpoint, every)
 
@@ -53,8 +60,13 @@ def new_arrivals(spark: SparkSession, table: str) -> DataFrame:
     return read_keyed(spark, table, FIRST_SEEN).groupBy("poll_id").agg(F.count(F.lit(1)).alias("n_new"))
 
 
-def track_current_state(log_stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep, per path, its newest observation by (poll_id, logged_at)."""
+def track_current_state(
+    log_stream: DataFrame, table: str, checkpoint: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep, per path, its newest observation by (poll_id, logged_at).
+
+    ``buckets`` is as for :func:`track_first_polls`.
+    """
     # Rows equal on (poll_id, logged_at) are ordered by their other values
     # too, nulls lowest, so any replay or order of arrival picks the same row.
     order = F.struct(
@@ -74,7 +86,7 @@ def track_current_state(log_stream: DataFrame, table: str, checkpoint: str, ever
             "size_bytes",
             "modified_at",
         )
-        upsert(rows, table, ["rel_path"], order)
+        upsert(rows, table, ["rel_path"], order, buckets)
 
     return _start(log_stream, merge, checkpoint, every)
 
