@@ -3,8 +3,9 @@
 A keyed table is Parquet partitioned by a hash bucket of its key.  An upsert
 reduces the incoming rows to one per key (so a hot key is shrunk before any
 shuffle), reads only the buckets the batch touches, keeps the winning row per
-key, writes the result to a checkpoint to cut it from the files it was read
-from, and replaces just those buckets with a dynamic partition overwrite.
+key, writes the result to a scratch table below the checkpoint folder to cut
+it from the files it was read from, and replaces just those buckets with a
+dynamic partition overwrite.
 The winner is chosen by an ordering column, so applying the same rows again,
 or in another order, leaves the table unchanged.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil
+from dropzone.session import scratch_dir
 
 BUCKET = "_bucket"
 BUCKETS_FILE = "_buckets"
@@ -65,11 +67,18 @@ def upsert(
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     incoming = reduced.withColumn(BUCKET, bucket)
     if exists:
-        touched = incoming.select(BUCKET).distinct()
-        stored = read_keyed(spark, folder, schema, with_bucket=True).join(F.broadcast(touched), BUCKET, "left_semi")
+        # The touched bucket ids (at most the bucket count) become a partition
+        # filter, so only their folders are listed and read.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        stored = read_keyed(spark, folder, schema, with_bucket=True).where(F.col(BUCKET).isin(touched))
         merged = _reduce(incoming.unionByName(stored), list(keys) + [BUCKET], order)
-        merged = merged.checkpoint(eager=True)
+        # Written once to a scratch table, so the overwrite below no longer
+        # reads the buckets it replaces.
+        staged = scratch_dir(spark, "upsert")
+        merged.write.parquet(staged)
+        merged = spark.read.schema(merged.schema).parquet(staged)
     else:
+        staged = None
         merged = incoming
     # Rebalancing by bucket lets adaptive execution split a bucket that holds
     # a hot share of the keys over several writing tasks.
@@ -80,6 +89,8 @@ def upsert(
         .partitionBy(BUCKET)
         .parquet(folder)
     )
+    if staged is not None:
+        fsutil.remove_own_folder(staged)
 
 
 def read_keyed(spark: SparkSession, folder: str, schema: T.StructType, with_bucket: bool = False) -> DataFrame:
