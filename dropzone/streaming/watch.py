@@ -60,26 +60,51 @@ class _DriverListing(StreamingQueryListener):
         self.spark = spark
         self.watchers: set[str] = set()
         self.previous: str | None = None
+        self.registered = False
+        self.starting = 0
         self.lock = threading.Lock()
 
+    def _idle(self) -> bool:
+        return not self.watchers and self.starting == 0
+
     def enter(self) -> None:
         with self.lock:
-            if not self.watchers:
+            self.starting += 1
+            if self.starting == 1 and not self.watchers:
                 self.previous = self.spark.conf.get(DISCOVERY_THRESHOLD, None)
                 self.spark.conf.set(DISCOVERY_THRESHOLD, str(LOCAL_LISTING_THRESHOLD))
+                if not self.registered:
+                    self.spark.streams.addListener(self)
+                    self.registered = True
 
-    def started(self, query_id: str) -> None:
+    def started(self, query_id: str | None) -> None:
+        """A watcher has started (``query_id``) or failed to start (None)."""
         with self.lock:
-            self.watchers.add(query_id)
+            self.starting -= 1
+            if query_id is not None:
+                self.watchers.add(query_id)
+        if query_id is None:
+            self.leave(None)
 
     def leave(self, query_id: str | None) -> None:
         with self.lock:
             self.watchers.discard(query_id)
-            if not self.watchers:
-                if self.previous is None:
-                    self.spark.conf.unset(DISCOVERY_THRESHOLD)
-                else:
-                    self.spark.conf.set(DISCOVERY_THRESHOLD, self.previous)
+            if not self._idle():
+                return
+            if self.previous is None:
+                self.spark.conf.unset(DISCOVERY_THRESHOLD)
+            else:
+                self.spark.conf.set(DISCOVERY_THRESHOLD, self.previous)
+        # Unregistered from another thread: this may run inside a listener
+        # callback, which should not call back into the JVM's listener bus.
+        threading.Thread(target=self._unregister, daemon=True).start()
+
+    def _unregister(self) -> None:
+        with self.lock:
+            if not self._idle() or not self.registered:
+                return
+            self.registered = False
+        self.spark.streams.removeListener(self)
 
     def onQueryStarted(self, event) -> None:
         pass
@@ -103,7 +128,6 @@ def _driver_listing(spark: SparkSession) -> _DriverListing:
     listener = _listeners.get(key)
     if listener is None:
         listener = _listeners[key] = _DriverListing(spark)
-        spark.streams.addListener(listener)
     return listener
 
 
@@ -166,7 +190,7 @@ def watch_directory(
     try:
         query = writer.start()
     except Exception:
-        listing.leave(None)
+        listing.started(None)
         raise
     listing.started(str(query.id))
     if not query.isActive:
