@@ -214,7 +214,7 @@ def batch_moves(batch: DataFrame, target: str) -> DataFrame:
     return batch.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path"))
 
 
-def ingest_batch(target: str, state_dir: str, checkpoint: str, on_error: str = "raise"):
+def ingest_batch(target: str, state_dir: str, checkpoint: str, on_error: str = "record"):
     """A ``foreachBatch`` function moving each micro-batch below ``target``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -236,11 +236,18 @@ def watch_and_ingest(
     checkpoint: str,
     max_files: int | None = None,
     every: str | None = None,
-    on_error: str = "raise",
+    on_error: str = "record",
     max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Streaming intake: move every new file below ``source`` to ``target``,
-    one receipt table per micro-batch under ``state_dir``."""
+    one receipt table per micro-batch under ``state_dir``.
+
+    Failed moves are recorded and the stream goes on by default: a file that
+    can never move (a link, a file without read permission) would otherwise
+    fail its batch on every replay and stop the stream for good.  The file
+    source does not deliver such a file again; a batch ``ingest`` takes it
+    once it is fixed.  ``on_error="raise"`` stops the stream instead.
+    """
     check_locations(source, target, state_dir)
     if fsutil.is_inside(checkpoint, source):
         raise ValueError("the checkpoint folder lies inside the source folder")

@@ -125,3 +125,17 @@ def test_polling_watch_picks_up_new_files_and_restores_the_session(spark, tmp_pa
             break
         time.sleep(0.1)
     assert spark.conf.get(DISCOVERY_THRESHOLD) == before
+
+
+def test_stream_records_unmovable_files_and_goes_on(spark, tmp_path):
+    src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
+    outside = tmp_path / "outside"
+    make(str(outside), {"t.txt": b"outside"})
+    make(src, {"a.txt": b"a"})
+    os.symlink(outside / "t.txt", os.path.join(src, "link.txt"))
+    watch_and_ingest(spark, src, dst, state, ckpt, max_files=10).awaitTermination()
+    make(src, {"b.txt": b"b"})
+    watch_and_ingest(spark, src, dst, state, ckpt, max_files=10).awaitTermination()
+    got = {r.rel_path: r.status for r in receipts(spark, state).collect()}
+    assert got == {"a.txt": "moved", "link.txt": "failed", "b.txt": "moved"}
+    assert tree(dst) == {"a.txt": b"a", "b.txt": b"b"} and tree(str(outside)) == {"t.txt": b"outside"}
