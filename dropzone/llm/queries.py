@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm import bin_packing, chat, host_rules, language_id, mixing, packed_ids, quality_model
+from dropzone.llm import bin_packing, chat, graph_search, host_rules, language_id, mixing, packed_ids, quality_model
 from dropzone.llm.words import written
 
 
@@ -92,3 +92,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = mixing.mix_sources(table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest embeddings for every hundredth one, searched among all."""
+    return graph_search.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
