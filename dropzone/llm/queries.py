@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm import bin_packing, chat, graph_search, host_rules, language_id, mixing, packed_ids, quality_model
+from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, mixing, packed_ids, quality_model
 from dropzone.llm.words import written
 
 
@@ -97,3 +97,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest embeddings for every hundredth one, searched among all."""
     return graph_search.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    found = jaccard_join.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
