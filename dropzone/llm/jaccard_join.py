@@ -98,7 +98,7 @@ def _links(groups: DataFrame, threshold: float) -> DataFrame:
         n, bucket = len(rows["key"]), rows["bucket"][0]
         sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
         size = np.array([len(s) for s in sets])
-        common = _products(np.repeat(np.arange(n), size), np.concatenate(sets), n)
+        common = _products(np.repeat(np.arange(n), size), np.concatenate(sets), n).astype(float)
         like = common * (1 + threshold) >= threshold * (size[:, None] + size) - 1e-6
         np.fill_diagonal(like, False)
         side = np.array(rows["side"])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, mixing, packed_ids, quality_model
+from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, language_model, mixing, packed_ids, quality_model
 from dropzone.llm.words import written
 
 
@@ -103,3 +103,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     found = jaccard_join.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from nine folds of ten."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", (fold(10) != 0).alias("learn"))
+    scored = language_model.score_documents(documents)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
