@@ -214,3 +214,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
         F.when(F.col("blank"), 0).otherwise(F.col("links")).alias("n_links"),
         (F.col("blank") | (F.col("head.key") == F.col("text_key")) & head.eqNullSafe(F.col("doc_id"))).alias("first"),
     )
+
+
+def keep_first(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """One document of each class that ``near_duplicates`` found, with all its columns."""
+    last = F.lit(2**63 - 1)
+    doc = lambda: F.coalesce(F.col("doc_id").cast("long"), last)
+    heads = found.where("first").select(doc().alias("_head_doc"), F.col("text_key").alias("_head_key")).distinct()
+    keyed = documents.withColumns({"_head_doc": doc(), "_head_key": text_key()})
+    return keyed.join(heads, ["_head_doc", "_head_key"]).dropDuplicates(["_head_doc", "_head_key"]).select(*[f"`{c}`" for c in documents.columns])

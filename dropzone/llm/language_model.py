@@ -65,7 +65,7 @@ def _learn(texts: pa.Array) -> tuple[Frequent, Network]:
     return frequent, train(new_network(CLASSES, HIDDEN, shares / shares.sum()), sequences, END)
 
 
-def score_documents(documents: DataFrame, sample_bytes: int = 12_000_000) -> DataFrame:
+def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> DataFrame:
     """Score every whole text.
 
     ``documents`` needs doc_id, text and a boolean ``learn``, which marks the

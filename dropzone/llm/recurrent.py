@@ -83,7 +83,8 @@ def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, cou
     Each starts from an empty state after the class ``end``.  The state is
     carried from window to window, so length has no limit.
     """
-    target, start, place = lanes(sequences, count)
+    longest, total = max(map(len, sequences)), sum(map(len, sequences))
+    target, start, place = lanes(sequences, min(count, max(32, total // longest)))
     h = np.zeros((target.shape[1], net.recurrent.shape[0]), np.float32)
     before, scores = np.full(target.shape[1], end), np.zeros(target.shape)
     for first in range(0, len(target), window):
@@ -102,9 +103,13 @@ def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, cou
     return np.array([total[step + len(s), lane] - total[step, lane] for (lane, step), s in zip(place, sequences)])
 
 
-def train(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 256, window: int = 20, rate: float = 0.01, rounds: int = 2) -> Network:
-    """Fit by truncated backpropagation through time: gradients stop at each window, the state goes on."""
-    if not len(sequences):
+def train(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 128, window: int = 16, rate: float = 0.01, rounds: int = 2, longest: int = 1024) -> Network:
+    """Fit by truncated backpropagation through time: gradients stop at each window, the state goes on.
+
+    Longer sequences are cut at ``longest``, which keeps all lanes at work.
+    """
+    sequences = [s[k : k + longest] for s in sequences for k in range(0, len(s), longest)]
+    if not sequences:
         return net
     target, start, _ = lanes(sequences, count)
     moments, step = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()], 0
@@ -139,7 +144,7 @@ def _window(net: Network, h, before, target, start, end: int):
     flat = error.reshape(-1, error.shape[2])
     slopes = [np.zeros_like(w) for w in net.weights()]
     slopes[3], slopes[4] = states.reshape(-1, n).T @ flat, flat.sum(0)
-    down, carried = error @ net.outputs.T, np.zeros_like(h)
+    down, carried, entered = error @ net.outputs.T, np.zeros_like(h), np.zeros((*target.shape, 3 * n), np.float32)
     for t in range(len(kept) - 1, -1, -1):
         old, given, _, update, reset, candidate, r = kept[t]
         g = down[t] + carried
@@ -148,8 +153,10 @@ def _window(net: Network, h, before, target, start, end: int):
         g_reset = g_candidate * r * reset * (1 - reset)
         into = np.hstack([g_update, g_reset, g_candidate])
         back = np.hstack([g_update, g_reset, g_candidate * reset])
-        np.add.at(slopes[0], given, into)
+        entered[t] = into
         slopes[1] += old.T @ back
         slopes[2] += into.sum(0)
         carried = (g * (1 - update) + back @ net.recurrent.T) * ~start[t][:, None]
+    given = np.concatenate([k[1] for k in kept])
+    slopes[0] = (given == np.arange(len(net.inputs))[:, None]).astype(np.float32) @ entered.reshape(-1, 3 * n)
     return h, before, slopes
