@@ -70,7 +70,8 @@ def measure(documents: DataFrame) -> DataFrame:
             _repeated_words(words).cast("long").alias("n_repeat_words"),
         )
 
-    return documents.withColumn("measures", _let(word_list(F.col("text")), counts))
+    # Exploding the one struct keeps Spark from working it out again for each use of a field.
+    return documents.withColumn("measures", F.explode(F.transform(F.array(word_list(F.col("text"))), counts)))
 
 
 def _broken(strict: int) -> Column:
