@@ -78,22 +78,33 @@ def is_inside(inner: str, outer: str) -> bool:
     return a.path == b.path or a.path.startswith(base + "/")
 
 
+def resolved(folder: str) -> str:
+    """A local folder with its symbolic links followed; other folders as they are."""
+    loc = locate(folder)
+    return os.path.realpath(loc.path) if loc.is_local else loc.uri
+
+
 # Spark's Hadoop names for S3, which pyarrow knows as plain s3://.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def arrow_fs(uri: str):
-    """A ``pyarrow.fs`` file system and the path within it, for non-local URIs.
+    """A ``pyarrow.fs`` file system and the path within it.
 
-    ``s3a://`` and ``s3n://`` name the same buckets as ``s3://``; HDFS needs
-    the libhdfs library that pyarrow loads.
+    Only scheme and authority choose the file system, so a name may hold
+    spaces, ``%`` or ``#``.  ``s3a://`` and ``s3n://`` name the same buckets as
+    ``s3://``; HDFS needs the libhdfs library that pyarrow loads.
     """
     from pyarrow import fs as pafs
 
-    scheme, sep, rest = uri.partition("://")
-    if sep and scheme.lower() in _ARROW_SCHEMES:
-        uri = f"{_ARROW_SCHEMES[scheme.lower()]}://{rest}"
-    return pafs.FileSystem.from_uri(uri)
+    lp = local_path(uri)
+    if lp is not None:
+        return pafs.LocalFileSystem(), lp
+    scheme, _, rest = uri.partition("://")
+    authority, _, path = rest.partition("/")
+    scheme = _ARROW_SCHEMES.get(scheme.lower(), scheme)
+    fs, base = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return fs, f"{base.rstrip('/')}/{path}"
 
 
 def exists_dir(uri: str) -> bool:
@@ -106,53 +117,25 @@ def exists_dir(uri: str) -> bool:
     return fs.get_file_info(p).type == pafs.FileType.Directory
 
 
-def exists_file(uri: str) -> bool:
+def exists(uri: str) -> bool:
+    """Is anything there: a file, a folder or a link, even a dangling one?"""
     lp = local_path(uri)
     if lp is not None:
-        return os.path.isfile(lp)
+        return os.path.lexists(lp)
     from pyarrow import fs as pafs
 
     fs, p = arrow_fs(uri)
-    return fs.get_file_info(p).type == pafs.FileType.File
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def parquet_rows(folder_uri: str) -> int:
-    """Rows of a Parquet folder, from the file footers alone (no Spark job)."""
-    import pyarrow.parquet as pq
+def exists_file(uri: str) -> bool:
+    lp = local_path(uri)
+    if lp is not None:
+        return os.path.isfile(lp)
     from pyarrow import fs as pafs
 
-    lp = local_path(folder_uri)
-    if lp is not None:
-        fs, base = pafs.LocalFileSystem(), lp
-    else:
-        fs, base = arrow_fs(folder_uri)
-    total = 0
-    for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
-        name = info.base_name
-        if info.type == pafs.FileType.File and name.endswith(".parquet") and not name.startswith(("_", ".")):
-            with fs.open_input_file(info.path) as fh:
-                total += pq.ParquetFile(fh).metadata.num_rows
-    return total
-
-
-def move_folder(src_uri: str, dst_uri: str) -> None:
-    """Move a folder this process wrote to its final place (rename, or copy
-    then delete across file systems)."""
-    src, dst = local_path(src_uri), local_path(dst_uri)
-    if src is not None and dst is not None:
-        os.makedirs(os.path.dirname(dst), exist_ok=True)
-        try:
-            os.rename(src, dst)
-        except OSError as exc:
-            if exc.errno != 18:
-                raise
-            shutil.copytree(src, dst)
-            shutil.rmtree(src)
-        return
-    fs, s = arrow_fs(src_uri)
-    _, d = arrow_fs(dst_uri)
-    fs.create_dir(posixpath.dirname(d), recursive=True)
-    fs.move(s, d)
+    fs, p = arrow_fs(uri)
+    return fs.get_file_info(p).type == pafs.FileType.File
 
 
 def write_text(uri: str, text: str) -> None:
@@ -236,7 +219,7 @@ class Mover:
         if hit is None:
             try:
                 hit = stat.S_ISLNK(os.lstat(p).st_mode)
-            except FileNotFoundError:
+            except OSError:
                 hit = False
             self._link_cache[p] = hit
         return hit
@@ -254,21 +237,21 @@ class Mover:
             else:
                 try:
                     return stat.S_ISLNK(os.lstat(cur).st_mode)
-                except FileNotFoundError:
+                except OSError:
                     return False
         return False
 
     def move(self, src_uri: str, dst_uri: str, size: int | None):
-        """Move one file; returns (status, error, replaced)."""
+        """Move one file; returns (status, error, replaced).  Every failure is a status, never an exception."""
         src, dst = local_path(src_uri), local_path(dst_uri)
         if src is None or dst is None:
-            return self._move_remote(src_uri, dst_uri, size)
+            return self._move_between_stores(src_uri, dst_uri, size)
         try:
             st = os.lstat(src)
-        except FileNotFoundError as exc:
+        except OSError as exc:
             try:
                 dst_st = os.stat(dst)
-                if stat.S_ISREG(dst_st.st_mode) and (size is None or dst_st.st_size == size):
+                if isinstance(exc, FileNotFoundError) and stat.S_ISREG(dst_st.st_mode) and (size is None or dst_st.st_size == size):
                     return "already_moved", None, None
             except OSError:
                 pass
@@ -295,21 +278,33 @@ class Mover:
             return "failed", error_text(exc), replaced
         return "moved", None, replaced
 
-    def _move_remote(self, src_uri: str, dst_uri: str, size: int | None):
+    def _move_between_stores(self, src_uri: str, dst_uri: str, size: int | None):
         from pyarrow import fs as pafs
 
-        fs, src = arrow_fs(src_uri)
-        _, dst = arrow_fs(dst_uri)
+        replaced = None
         try:
-            info = fs.get_file_info(src)
+            (source, src), (target, dst) = arrow_fs(src_uri), arrow_fs(dst_uri)
+            info = source.get_file_info(src)
+            there = target.get_file_info(dst)
             if info.type == pafs.FileType.NotFound:
-                dinfo = fs.get_file_info(dst)
-                if dinfo.type == pafs.FileType.File and (size is None or dinfo.size == size):
+                if there.type == pafs.FileType.File and (size is None or there.size == size):
                     return "already_moved", None, None
                 return "failed", f"FileNotFoundError: '{src_uri}'", None
-            replaced = fs.get_file_info(dst).type != pafs.FileType.NotFound
-            fs.create_dir(posixpath.dirname(dst), recursive=True)
-            fs.move(src, dst)
+            if info.type != pafs.FileType.File:
+                return "failed", f"refused: '{src_uri}' is not a regular file", None
+            replaced = there.type != pafs.FileType.NotFound
+            target.create_dir(posixpath.dirname(dst), recursive=True)
+            if source.equals(target):
+                source.move(src, dst)
+                return "moved", None, replaced
+            # The target gets its name once all bytes are there; only then does the source go.
+            part = f"{dst}.{uuid.uuid4().hex}.part"
+            pafs.copy_files(src, part, source_filesystem=source, destination_filesystem=target)
+            if target.get_file_info(part).size != info.size:
+                target.delete_file(part)
+                return "failed", f"target has a different size after copy; source kept: '{src_uri}'", replaced
+            target.move(part, dst)
+            source.delete_file(src)
             return "moved", None, replaced
-        except OSError as exc:
-            return "failed", error_text(exc), None
+        except (OSError, ValueError) as exc:  # pyarrow's own errors are both
+            return "failed", error_text(exc), replaced

@@ -27,13 +27,16 @@ from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
 from dropzone.operators.receipts import moves_folder, read_runs, receipts_folder, write_run
-from dropzone.session import parallelism, ship_package
+from dropzone.session import scratch_dir, ship_package
 
 # Files one mover task handles; renames are cheap, but a task per few
 # thousand files keeps a large run spread over the cluster.
 FILES_PER_MOVE_TASK = 2000
 
-SAVED_MOVES = T.StructType(list(schemas.MOVES.fields) + [T.StructField("run_id", T.StringType())])
+# "replaces" says whether the target was there before the run moved anything.
+SAVED_MOVES = T.StructType(
+    list(schemas.MOVES.fields) + [T.StructField("run_id", T.StringType()), T.StructField("replaces", T.BooleanType())]
+)
 
 _RECEIPT_ARROW = pa.schema(
     [
@@ -85,11 +88,25 @@ def save_moves(moves: DataFrame, state_dir: str, run_id: str, reuse: bool = True
         if existing is not None:
             return existing
     folder = saved_moves_folder(state_dir, run_id)
+    ship_package(spark)
     rows = moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id))
+    rows = _with_presence(rows, "target_path", "replaces")
     rows.write.mode("overwrite").parquet(folder)
     return spark.read.schema(SAVED_MOVES).parquet(folder)
 
 
+def _with_presence(rows: DataFrame, path_column: str, name: str) -> DataFrame:
+    """Add a boolean column: is there anything at each row's path?"""
+
+    def run(batches):
+        for batch in batches:
+            paths = batch.column(path_column).to_pylist()
+            there = fsutil.io_map(fsutil.exists, paths, bool(paths) and fsutil.is_remote(paths[0] or ""))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(there, pa.bool_())], names=[*batch.schema.names, name])
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(name, T.BooleanType())]))
+
+
 def _mover(failures=None):
     def move_one(movers, row):
         path, rel, size, target = row
@@ -112,6 +129,10 @@ def _mover(failures=None):
             results = fsutil.io_map(lambda row: move_one(movers, row), rows, remote)
             out = {name: [] for name in _RECEIPT_ARROW.names}
             for i, (status, error, replaced) in enumerate(results):
+                if status == schemas.ALREADY_MOVED and cols["waiting"][i]:
+                    status = schemas.MOVED  # by an earlier attempt of this very task
+                if status != schemas.FAILED:
+                    replaced = bool(replaced or cols["replaces"][i])
                 if status == schemas.FAILED and failures is not None:
                     failures.add(1)
                 out["run_id"].append(cols["run_id"][i])
@@ -130,7 +151,7 @@ def _mover(failures=None):
 
 
 def move_files(
-    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise", reuse_saved: bool = True
+    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise"
 ) -> DataFrame:
     """Move every file of ``moves`` (``path, rel_path, size_bytes, modified_at,
     target_path``) and return the run's receipts as read back from storage.
@@ -142,13 +163,23 @@ def move_files(
         raise ValueError("on_error must be 'raise' or 'record'")
     spark = moves.sparkSession
     ship_package(spark)
-    saved = save_moves(moves, state_dir, run_id, reuse=reuse_saved)
-    n = fsutil.parquet_rows(saved_moves_folder(state_dir, run_id))
-    tasks = max(1, min(math.ceil(n / FILES_PER_MOVE_TASK), parallelism(spark) * 4))
+    earlier, scratch = saved_moves(spark, state_dir, run_id), None
+    if earlier is None:
+        saved = save_moves(moves, state_dir, run_id, reuse=False).withColumn("waiting", F.lit(True))
+    else:
+        # What an interrupted run has moved is recorded before this one starts,
+        # so that a retried task gives the same receipts.
+        scratch = scratch_dir(spark, "waiting")
+        checked = _with_presence(earlier, "path", "waiting")
+        checked.write.parquet(scratch)
+        saved = spark.read.schema(checked.schema).parquet(scratch)
+    tasks = max(1, math.ceil(saved.count() / FILES_PER_MOVE_TASK))
     spread = saved.repartition(tasks, "rel_path") if tasks > 1 else saved.coalesce(1)
     failures = spark.sparkContext.accumulator(0)
     receipts = spread.mapInArrow(_mover(failures), schemas.MOVER_RECEIPTS)
     write_run(receipts, receipts_folder(state_dir), run_id)
+    if scratch:
+        fsutil.remove_own_folder(scratch)
     result = read_runs(spark, receipts_folder(state_dir), schemas.MOVER_RECEIPTS, [run_id])
     # No failure counted means no failed receipt was committed; a count can
     # also come from a retried task attempt, so it is confirmed on the table.

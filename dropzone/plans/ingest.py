@@ -11,18 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil, schemas
-from dropzone.operators.move import move_files, saved_moves, saved_moves_folder
+from dropzone.operators.gate import has_data
+from dropzone.operators.move import move_files, saved_moves
 from dropzone.operators.naming import with_target_path
 from dropzone.operators.pick import pick_files
 from dropzone.operators.process import process_files
-from dropzone.session import scratch_dir
 from dropzone.sources.content import with_content
-from dropzone.sources.listing import first_pass, list_tree_in
+from dropzone.sources.listing import list_tree_in, scan_files
 
 CONTENT = T.StructType(list(schemas.MOVER_RECEIPTS.fields) + [T.StructField("content", T.BinaryType())])
 
@@ -34,7 +34,7 @@ def check_locations(source: str, target: str, state_dir: str) -> None:
     """Refuse a target or state folder inside the source: its files would be
     listed as input on the next run."""
     for name, folder in (("target", target), ("state", state_dir)):
-        if fsutil.is_inside(folder, source):
+        if fsutil.is_inside(folder, source) or fsutil.is_inside(fsutil.resolved(folder), fsutil.resolved(source)):
             raise ValueError(f"the {name} folder {folder!r} lies inside the source folder {source!r}")
     if not fsutil.exists_dir(fsutil.locate(source).uri):
         raise FileNotFoundError(f"input folder does not exist: {source}")
@@ -49,20 +49,11 @@ def plan_moves(
     order_by: Sequence[str] = ("rel_path",),
 ) -> DataFrame:
     """The files a run would take, with their target paths (not yet saved)."""
-    return plan_counted_moves(spark, source, target, limit, all_files, order_by)[0]
+    return _planned(scan_files(spark, source, all_files), target, limit, order_by)
 
 
-def plan_counted_moves(spark, source, target, limit=None, all_files=False, order_by=("rel_path",)):
-    """:func:`plan_moves` and how many files the listing found."""
-    moves, found, _folder = _plan_listed(spark, source, target, limit, all_files, order_by)
-    return moves, found
-
-
-def _plan_listed(spark, source, target, limit, all_files, order_by):
-    files, found, folder = list_tree_in(spark, source, all_files)
-    if limit is not None:
-        files = pick_files(files, limit, order_by)
-    return with_target_path(files, fsutil.locate(target).uri), found, folder
+def _planned(files: DataFrame, target: str, limit: int | None, order_by: Sequence[str]) -> DataFrame:
+    return with_target_path(files if limit is None else pick_files(files, limit, order_by), fsutil.locate(target).uri)
 
 
 def run_moves(
@@ -75,6 +66,7 @@ def run_moves(
     all_files: bool = False,
     order_by: Sequence[str] = ("rel_path",),
     on_error: str = "raise",
+    condition: Column | None = None,
 ) -> DataFrame | None:
     """Move the files of one run and return its receipts, or None when the
     gate finds nothing (then nothing is written).
@@ -86,41 +78,17 @@ def run_moves(
     moves = saved_moves(spark, state_dir, run_id)
     if moves is not None:
         return move_files(moves, state_dir, run_id, on_error)
-    staged = _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by)
-    if staged is not None:
-        folder, found = staged
-        if found == 0:
-            return None
-        fsutil.move_folder(folder, saved_moves_folder(state_dir, run_id))
-        return move_files(saved_moves(spark, state_dir, run_id), state_dir, run_id, on_error)
-    moves, found, listing = _plan_listed(spark, source, target, limit, all_files, order_by)
+    files, _, listing = list_tree_in(spark, source, all_files)
     try:
-        if found == 0:
+        if not has_data(files, condition):
             return None
-        return move_files(moves, state_dir, run_id, on_error, reuse_saved=False)
+        files = files if condition is None else files.where(condition)
+        return move_files(_planned(files, target, limit, order_by), state_dir, run_id, on_error)
     finally:
         # Once the move list is saved under state_dir the listing is not read again.
         fsutil.remove_own_folder(listing)
 
 
-def _plan_in_one_pass(spark, source, target, run_id, limit, all_files, order_by):
-    """List, pick and write the move list in one job, below the checkpoint
-    folder.  Returns (folder, files listed), or None when the tree needs more
-    than one listing pass (then the level-by-level listing is used)."""
-    files, spilled, found = first_pass(spark, source, all_files)
-    if limit is not None:
-        files = pick_files(files, limit, order_by)
-    moves = with_target_path(files, fsutil.locate(target).uri)
-    folder = scratch_dir(spark, "moves")
-    moves.select(*schemas.MOVES.fieldNames()).withColumn("run_id", F.lit(run_id)).write.parquet(folder)
-    if spilled.value > 0:
-        fsutil.remove_own_folder(folder)
-        return None
-    if found.value == 0:
-        fsutil.remove_own_folder(folder)
-    return folder, found.value
-
-
 def ingest(
     spark: SparkSession,
     source: str,
@@ -132,6 +100,7 @@ def ingest(
     order_by: Sequence[str] = ("rel_path",),
     process: Process | None = None,
     on_error: str = "raise",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Run one intake and return the moved files with their content.
 
@@ -141,8 +110,12 @@ def ingest(
     ``fn`` applied with ``mapInArrow`` to those rows, on the executors
     (``process=(fn, schema, "pandas")`` uses ``mapInPandas``).  An empty
     source gives an empty result and writes nothing.
+
+    ``condition`` takes only the listed files for which it is true (of
+    ``path``, ``rel_path``, ``size_bytes`` and ``modified_at``), before any
+    ``limit``; the others stay where they are.
     """
-    receipts = run_moves(spark, source, target, state_dir, run_id, limit, all_files, order_by, on_error)
+    receipts = run_moves(spark, source, target, state_dir, run_id, limit, all_files, order_by, on_error, condition)
     if receipts is None:
         content = spark.createDataFrame([], CONTENT)
     else:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil
-from dropzone.session import parallelism, ship_package
+from dropzone.session import ship_package
 from dropzone.sources.listing import scan_files
 
 # Content bytes gathered into one output batch before it is handed to Spark.
@@ -34,9 +34,9 @@ def _reader(path_index: int):
             paths = batch.column(path_index).to_pylist()
             start, size, blobs = 0, 0, []
             remote = bool(paths) and fsutil.is_remote(paths[0])
-            # Read ahead in slices so a remote store's waits overlap, while a
-            # slice's bytes are all that is held beyond the current output batch.
-            step = 4 * fsutil.REMOTE_IO_THREADS if remote else len(paths) or 1
+            # Local files are read one at a time.  On a remote store a few are
+            # read ahead, so that the waits overlap.
+            step = fsutil.REMOTE_IO_THREADS if remote else 1
             for lo in range(0, len(paths), step):
                 for offset, data in enumerate(fsutil.io_map(fsutil.read_bytes, paths[lo : lo + step], remote)):
                     i = lo + offset
@@ -77,7 +77,6 @@ def _spread(files: DataFrame, path_col: str) -> DataFrame:
     if not n_files:
         return files
     tasks = max(math.ceil((n_bytes or 0) / BYTES_PER_READ_TASK), math.ceil(n_files / FILES_PER_READ_TASK))
-    tasks = max(1, min(tasks, parallelism(files.sparkSession) * 4))
     return files.repartition(tasks, path_col) if tasks > 1 else files
 
 

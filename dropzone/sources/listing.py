@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import stat
 from collections import deque
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ from pyspark.sql import types as T
 
 from dropzone import fsutil
 from dropzone.functions import paths as P
-from dropzone.session import parallelism, scratch_dir, ship_package
+from dropzone.session import scratch_dir, ship_package
 
 # Entries one task lists below a frontier folder before handing the rest on.
 ENTRIES_PER_TASK = 20000
+# Folders handed on to one task of the next level.
+FOLDERS_PER_TASK = 8
 
 _WALK_OUT = T.StructType(
     [
@@ -87,10 +90,10 @@ def _walker(root_uri: str, all_files: bool, budget: int, spilled=None, found=Non
                             continue
                         try:
                             st = e.stat(follow_symlinks=True)
-                        except FileNotFoundError:
-                            continue  # a dangling link, or a file moved meanwhile
+                        except OSError:
+                            continue  # a dangling or looping link, or a file moved meanwhile
                         if stat.S_ISDIR(st.st_mode):
-                            if e.is_symlink() and _loops(base, name):
+                            if e.is_symlink() and _loops(root.path, base, name):
                                 continue
                             out.append(("dir", name, None, None))
                         elif stat.S_ISREG(st.st_mode):
@@ -167,14 +170,17 @@ def _walker(root_uri: str, all_files: bool, budget: int, spilled=None, found=Non
     return run
 
 
-def _loops(parent: str, name: str) -> bool:
-    """A linked folder that resolves to one of its own ancestors would never end."""
-    try:
-        target = os.path.realpath(os.path.join(parent, name))
+def _loops(root: str, parent: str, name: str) -> bool:
+    """A linked folder that leads back to one already entered on this path would never end."""
+    target = os.path.realpath(os.path.join(parent, name))
+    while len(parent) >= len(root):
         here = os.path.realpath(parent)
-    except OSError:
-        return True
-    return here == target or here.startswith(target.rstrip("/") + "/")
+        if here == target or here.startswith(target.rstrip("/") + "/"):
+            return True
+        if parent == os.path.dirname(parent):
+            break
+        parent = os.path.dirname(parent)
+    return False
 
 
 def scan_files(spark: SparkSession, root: str, all_files: bool = False) -> DataFrame:
@@ -205,7 +211,6 @@ def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tup
     out_dir = scratch_dir(spark, "listing")
     frontier = spark.createDataFrame([("",)], _FRONTIER)
     level = 0
-    width = parallelism(spark) * 2
     found = spark.sparkContext.accumulator(0)
     while True:
         # Tasks report the folders they hand on, so no extra job is needed to
@@ -217,8 +222,7 @@ def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tup
         if spilled.value == 0:
             break
         nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") == "dir")
-        # As many tasks as folders handed on, up to twice the cluster's cores.
-        frontier = nxt.select("rel_path").repartition(max(1, min(width, spilled.value)), "rel_path")
+        frontier = nxt.select("rel_path").repartition(max(1, -(-spilled.value // FOLDERS_PER_TASK)), "rel_path")
         level += 1
     files = (
         spark.read.schema(_WALK_OUT)
@@ -232,33 +236,3 @@ def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tup
         "modified_at",
     )
     return listed, found.value, out_dir
-
-
-def first_pass(spark: SparkSession, root: str, all_files: bool = False):
-    """One walking job's worth of listing, as a lazy DataFrame of files.
-
-    Returns ``(files, spilled, found)``: the files a single pass of tasks
-    finds, and accumulators that, once an action has run the pass, say how
-    many folders were left for a further level (0 means the listing is
-    complete) and how many files were listed.  Callers that write the pass
-    straight into a table save the separate level table of a small tree.
-    """
-    ship_package(spark)
-    loc = fsutil.locate(root)
-    if not fsutil.exists_dir(loc.uri):
-        raise FileNotFoundError(f"input folder does not exist: {root}")
-    spilled = spark.sparkContext.accumulator(0)
-    found = spark.sparkContext.accumulator(0)
-    walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK, spilled, found)
-    files = (
-        spark.createDataFrame([("",)], _FRONTIER)
-        .mapInArrow(walk, _WALK_OUT)
-        .where(F.col("kind") == "file")
-        .select(
-            F.concat(F.lit(loc.uri.rstrip("/") + "/"), F.col("rel_path")).alias("path"),
-            "rel_path",
-            "size_bytes",
-            "modified_at",
-        )
-    )
-    return files, spilled, found

@@ -23,114 +23,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from dropzone import fsutil, schemas
 from dropzone.functions import paths as P
-from dropzone.operators.move import move_files, save_moves, saved_moves
-from dropzone.plans.ingest import check_locations
+from dropzone.operators.move import move_files
+from dropzone.operators.process import process_files
+from dropzone.plans.ingest import Process, check_locations
+from dropzone.sources.content import with_content
 
 # A file of any age is admitted: about a hundred years.
 MAX_FILE_AGE = "36500d"
 
-DISCOVERY_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-# Folders per listing level below which a local tree is listed on the driver.
-LOCAL_LISTING_THRESHOLD = 1_000_000
-
-
-class _DriverListing(StreamingQueryListener):
-    """Keeps Spark listing on the driver while local-tree watchers run.
-
-    The file source lists the whole tree on every trigger and plans each
-    micro-batch over its explicit paths; above the parallel-discovery
-    threshold (32 paths or folders) each of those is a Spark job, costing
-    seconds per trigger where a local listing takes milliseconds.  The
-    threshold is raised while at least one such watcher runs and the
-    session's own value is put back when the last one ends, so the session's
-    other reads keep their setting.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.watchers: set[str] = set()
-        self.previous: str | None = None
-        self.registered = False
-        self.starting = 0
-        self.lock = threading.Lock()
-
-    def _idle(self) -> bool:
-        return not self.watchers and self.starting == 0
-
-    def enter(self) -> None:
-        with self.lock:
-            self.starting += 1
-            if self.starting == 1 and not self.watchers:
-                self.previous = self.spark.conf.get(DISCOVERY_THRESHOLD, None)
-                self.spark.conf.set(DISCOVERY_THRESHOLD, str(LOCAL_LISTING_THRESHOLD))
-                if not self.registered:
-                    self.spark.streams.addListener(self)
-                    self.registered = True
-
-    def started(self, query_id: str | None) -> None:
-        """A watcher has started (``query_id``) or failed to start (None)."""
-        with self.lock:
-            self.starting -= 1
-            if query_id is not None:
-                self.watchers.add(query_id)
-        if query_id is None:
-            self.leave(None)
-
-    def leave(self, query_id: str | None) -> None:
-        with self.lock:
-            self.watchers.discard(query_id)
-            if not self._idle():
-                return
-            if self.previous is None:
-                self.spark.conf.unset(DISCOVERY_THRESHOLD)
-            else:
-                self.spark.conf.set(DISCOVERY_THRESHOLD, self.previous)
-        # Unregistered from another thread: this may run inside a listener
-        # callback, which should not call back into the JVM's listener bus.
-        threading.Thread(target=self._unregister, daemon=True).start()
-
-    def _unregister(self) -> None:
-        with self.lock:
-            if not self._idle() or not self.registered:
-                return
-            self.registered = False
-        self.spark.streams.removeListener(self)
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        pass
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        if str(event.id) in self.watchers:
-            self.leave(str(event.id))
-
-
-_listeners: dict[str, _DriverListing] = {}
-
-
-def _driver_listing(spark: SparkSession) -> _DriverListing:
-    key = spark.sparkContext.applicationId
-    listener = _listeners.get(key)
-    if listener is None:
-        listener = _listeners[key] = _DriverListing(spark)
-    return listener
-
-
 def new_files(
     spark: SparkSession, root: str, max_files: int | None = None, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
@@ -149,6 +56,7 @@ def new_files(
         .schema(schemas.BINARY_FILE)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", max_file_age)
+        .option("ignoreMissingFiles", "true")
     )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -183,19 +91,7 @@ def watch_directory(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    if not fsutil.locate(root).is_local:
-        return writer.start()
-    listing = _driver_listing(spark)
-    listing.enter()
-    try:
-        query = writer.start()
-    except Exception:
-        listing.started(None)
-        raise
-    listing.started(str(query.id))
-    if not query.isActive:
-        listing.leave(str(query.id))
-    return query
+    return writer.start()
 
 
 def stream_run_id(checkpoint: str, batch_id: int) -> str:
@@ -214,20 +110,25 @@ def batch_moves(batch: DataFrame, target: str) -> DataFrame:
     return batch.withColumn("target_path", P.target_path(fsutil.locate(target).uri, "rel_path"))
 
 
-def ingest_batch(target: str, state_dir: str, checkpoint: str, on_error: str = "record"):
+def ingest_batch(target: str, state_dir: str, checkpoint: str, on_error: str = "record", process: Process | None = None):
     """A ``foreachBatch`` function moving each micro-batch below ``target``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         run_id = stream_run_id(checkpoint, batch_id)
-        moves = saved_moves(spark, state_dir, run_id)
-        if moves is None:
-            moves = save_moves(batch_moves(batch, target), state_dir, run_id)
-        move_files(moves, state_dir, run_id, on_error)
+        receipts = move_files(batch_moves(batch, target), state_dir, run_id, on_error)
+        if process is not None:
+            arrived = receipts.where(F.col("status").isin(schemas.MOVED, schemas.ALREADY_MOVED))
+            processed = process_files(with_content(arrived, path_col="target_path"), *process)
+            processed.write.mode("overwrite").parquet(f"{processed_folder(state_dir)}/run_id={run_id}")
 
     return run
 
 
+def processed_folder(state_dir: str) -> str:
+    """Where a streaming intake writes what its processing step returns, by run."""
+    return f"{fsutil.locate(state_dir).uri}/processed"
+
+
 def watch_and_ingest(
     spark: SparkSession,
     source: str,
@@ -238,6 +139,7 @@ def watch_and_ingest(
     every: str | None = None,
     on_error: str = "record",
     max_file_age: str = MAX_FILE_AGE,
+    process: Process | None = None,
 ) -> StreamingQuery:
     """Streaming intake: move every new file below ``source`` to ``target``,
     one receipt table per micro-batch under ``state_dir``.
@@ -247,6 +149,10 @@ def watch_and_ingest(
     fail its batch on every replay and stop the stream for good.  The file
     source does not deliver such a file again; a batch ``ingest`` takes it
     once it is fixed.  ``on_error="raise"`` stops the stream instead.
+
+    ``process`` is applied to the moved files' bytes, as in ``ingest``.  Each
+    micro-batch writes its result to a folder of its own below
+    ``processed_folder(state_dir)``, which a replay overwrites.
     """
     check_locations(source, target, state_dir)
     if fsutil.is_inside(checkpoint, source):
@@ -255,7 +161,7 @@ def watch_and_ingest(
         spark,
         source,
         checkpoint,
-        ingest_batch(target, state_dir, checkpoint, on_error),
+        ingest_batch(target, state_dir, checkpoint, on_error, process),
         max_files,
         every,
         max_file_age=max_file_age,

@@ -355,3 +355,73 @@ def test_process_hook_accepts_a_pandas_function(spark, dirs):
 
     rows = ingest(spark, src, dst, state, "pd", process=(sizes_and_heads, "rel_path string, size_bytes long, head string", "pandas")).collect()
     assert sorted(tuple(r) for r in rows) == [("a", 4, "78"), ("b/c", 2, "ff")]
+
+
+def test_retried_task_gives_the_same_receipts(spark, dirs):
+    from dropzone.operators.move import _mover
+
+    src, dst, state = dirs
+    make(src, {"new": b"1", "old": b"22"})
+    make(dst, {"old": b"xx"})
+    saved = save_moves(plan_moves(spark, src, dst), state, "r1").withColumn("waiting", F.lit(True))
+    batches = saved.toArrow().to_batches()
+    seen = [[(r["rel_path"], r["status"], r["replaced"]) for b in _mover()(batches) for r in b.to_pylist()] for _ in range(2)]
+    assert seen[0] == seen[1] and sorted(seen[0]) == [("new", "moved", False), ("old", "moved", True)]
+
+
+def test_folder_that_became_a_file_gives_failed_receipts(spark, dirs):
+    src, dst, state = dirs
+    make(src, {"d/a": b"1", "b": b"2"})
+    save_moves(plan_moves(spark, src, dst), state, "r1")
+    os.remove(os.path.join(src, "d/a"))
+    os.rmdir(os.path.join(src, "d"))
+    make(src, {"d": b"now a file"})
+    got = {r.rel_path: r.status for r in run_moves(spark, src, dst, state, "r1", on_error="record").collect()}
+    assert got == {"d/a": "failed", "b": "moved"}
+
+
+def test_looping_links_do_not_stop_the_listing(spark, dirs):
+    src, _, _ = dirs
+    make(src, {"a/x": b"1", "b/y": b"2"})
+    os.symlink("self", os.path.join(src, "self"))
+    os.symlink(os.path.join(src, "b"), os.path.join(src, "a/to_b"))
+    os.symlink(os.path.join(src, "a"), os.path.join(src, "b/to_a"))
+    assert {r.rel_path for r in scan_files(spark, src).collect()} == {"a/x", "b/y", "a/to_b/y", "b/to_a/x"}
+
+
+def test_condition_takes_some_files_and_leaves_the_rest(spark, dirs):
+    src, dst, state = dirs
+    make(src, {"a.csv": b"1", "b.txt": b"2", "c.csv": b"3"})
+    taken = ingest(spark, src, dst, state, "r1", limit=1, condition=F.col("rel_path").endswith(".csv")).collect()
+    assert [r.rel_path for r in taken] == ["a.csv"] and set(tree(src)) == {"b.txt", "c.csv"}
+    assert run_moves(spark, src, dst, state, "r2", condition=F.col("rel_path") == "none") is None
+    assert set(tree(src)) == {"b.txt", "c.csv"}
+
+
+def test_move_between_two_stores_copies_then_deletes(tmp_path, monkeypatch):
+    from pyarrow import fs as pafs
+
+    from dropzone import fsutil
+
+    # Two local folders stand in for two object stores.
+    stores = {n: pafs.SubTreeFileSystem(str(tmp_path / n), pafs.LocalFileSystem()) for n in ("one", "two")}
+    make(str(tmp_path / "one"), {"in/a b%20c#.txt": b"hello"})
+    (tmp_path / "two").mkdir()
+    monkeypatch.setattr(fsutil, "arrow_fs", lambda uri: (stores[uri.split("/")[2]], uri.split("/", 3)[3]))
+    move = lambda: fsutil.Mover("s3://one/in").move("s3://one/in/a b%20c#.txt", "s3://two/out/a b%20c#.txt", 5)
+    assert move() == ("moved", None, False)
+    assert tree(str(tmp_path / "two")) == {"out/a b%20c#.txt": b"hello"} and tree(str(tmp_path / "one")) == {}
+    assert move() == ("already_moved", None, None)
+
+
+def test_large_files_are_read_one_at_a_time(tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    from dropzone.sources import content
+
+    monkeypatch.setattr(content, "BATCH_BYTES", 3000)
+    make(str(tmp_path), {f"f{i}": b"x" * 1000 for i in range(10)})
+    opened = []
+    monkeypatch.setattr(content.fsutil, "read_bytes", lambda p: opened.append(p) or open(p, "rb").read())
+    batches = content._reader(0)(iter([pa.record_batch({"path": [str(tmp_path / f"f{i}") for i in range(10)]})]))
+    assert next(batches).num_rows == 3 and len(opened) == 3

@@ -38,12 +38,6 @@ def test_partition_folders_match_what_spark_writes(spark, tmp_path):
     assert written == {partition_folder(out, "run_id", v) for v in values}
 
 
-def test_footer_row_count_equals_spark_count(spark, tmp_path):
-    out = str(tmp_path / "rows")
-    spark.range(0, 12345, numPartitions=7).write.parquet(out)
-    assert fsutil.parquet_rows("file:" + out) == spark.read.parquet(out).count() == 12345
-
-
 def test_io_map_keeps_order_on_both_paths():
     items = list(range(100))
     assert fsutil.io_map(lambda x: x * x, items, remote=False) == [x * x for x in items]

@@ -106,12 +106,9 @@ def test_streamed_poll_reports_equal_batch_reports(spark, tmp_path):
     assert state["l"].entry_type == "symlink"
 
 
-def test_polling_watch_picks_up_new_files_and_restores_the_session(spark, tmp_path):
-    from dropzone.streaming.watch import DISCOVERY_THRESHOLD
-
+def test_polling_watch_picks_up_new_files(spark, tmp_path):
     src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
     make(src, {"first.txt": b"1"})
-    before = spark.conf.get(DISCOVERY_THRESHOLD)
     query = watch_and_ingest(spark, src, dst, state, ckpt, max_files=10, every="1 second")
     try:
         query.processAllAvailable()
@@ -120,11 +117,17 @@ def test_polling_watch_picks_up_new_files_and_restores_the_session(spark, tmp_pa
     finally:
         query.stop()
     assert tree(dst) == {"first.txt": b"1", "later/second.txt": b"22"} and tree(src) == {}
-    for _ in range(50):
-        if spark.conf.get(DISCOVERY_THRESHOLD) == before:
-            break
-        time.sleep(0.1)
-    assert spark.conf.get(DISCOVERY_THRESHOLD) == before
+
+
+def test_stream_processes_moved_files_in_every_batch(spark, tmp_path):
+    from dropzone.operators.process import LINE_FEED_COUNTS, count_line_feeds
+    from dropzone.streaming.watch import processed_folder
+
+    src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
+    make(src, {f"f{i}": b"\n" * (i + 1) for i in range(5)})
+    watch_and_ingest(spark, src, dst, state, ckpt, max_files=2, process=(count_line_feeds, LINE_FEED_COUNTS)).awaitTermination()
+    rows = spark.read.parquet(processed_folder(state))
+    assert rows.select("run_id").distinct().count() == 3 and rows.count() == 5
 
 
 def test_stream_records_unmovable_files_and_goes_on(spark, tmp_path):
