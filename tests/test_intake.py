@@ -334,6 +334,8 @@ def test_overlapped_file_calls_keep_rows_and_order(tmp_path, monkeypatch):
             "modified_at": pa.array([0] * len(rels), pa.timestamp("us", tz="UTC")),
             "target_path": [f"file:{dst}/{r}" for r in rels],
             "run_id": ["threads"] * len(rels),
+            "replaces": [False] * len(rels),
+            "waiting": [True] * len(rels),
         }
     )
     out = pa.Table.from_batches(list(_mover()(iter([batch]))))
