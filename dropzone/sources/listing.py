@@ -5,6 +5,8 @@ frontier).  Each task lists its folders and keeps walking below them until it
 has seen a fixed number of entries; folders it has not reached by then become
 the next frontier, spread over all tasks.  A small tree is done in one job,
 and a big one fans out level by level instead of being walked by one process.
+In one huge folder a task only streams the names beyond that number, and the
+tasks of the next level look up their sizes and times.
 Every level is written as a Parquet table below the checkpoint folder, so the
 listing is taken once and later reads (the gate, the saved move list) see the
 same files even though the tree keeps changing.
@@ -23,6 +25,7 @@ times, lists names with ``:`` and never gathers the file index on the driver.
 
 from __future__ import annotations
 
+import math
 import os
 import stat
 from collections import deque
@@ -57,114 +60,118 @@ _WALK_ARROW = pa.schema(
         ("modified_at", pa.timestamp("us", tz="UTC")),
     ]
 )
-_FRONTIER = T.StructType([T.StructField("rel_path", T.StringType())])
+_FRONTIER = T.StructType([T.StructField("kind", T.StringType()), T.StructField("rel_path", T.StringType())])
 
 
 def _skipped_name(name: str) -> bool:
     return name.startswith(".") or name.startswith("_")
 
 
-def _walker(root_uri: str, all_files: bool, budget: int, spilled=None, found=None):
+def _walker(root_uri: str, all_files: bool, budget: int, handed_on=None, found=None):
+    """A ``mapInArrow`` function from frontier rows to files and new frontier rows.
+
+    ``handed_on`` adds up the tasks that the new frontier rows are worth, and
+    ``found`` the files.
+    """
     root = fsutil.locate(root_uri)
 
-    def join(rel: str, name: str) -> str:
-        return name if not rel else f"{rel}/{name}"
+    def folder(rel: str) -> str:
+        return root.path if not rel else f"{root.path.rstrip('/')}/{rel}"
+
+    def local_entry(rel: str, name: str):
+        """(kind, name, size, time) of one entry; None if it gives no row."""
+        base = folder(rel)
+        path = f"{base.rstrip('/')}/{name}"
+        try:
+            st = os.lstat(path) if all_files else os.stat(path)
+        except OSError:
+            return None  # a dangling or looping link, or a file moved meanwhile
+        if stat.S_ISDIR(st.st_mode):
+            if not all_files and os.path.islink(path) and _loops(root.path, base, name):
+                return None
+            return "dir", name, None, None
+        if stat.S_ISREG(st.st_mode) and (all_files or (st.st_size > 0 and not name.endswith(P.COPYING_SUFFIX))):
+            return "file", name, st.st_size, st.st_mtime_ns
+        return None
 
     def local_entries(rel: str):
-        base = root.path if not rel else f"{root.path.rstrip('/')}/{rel}"
-        out = []
+        """The entries of a folder; beyond the budget only their names, for other tasks to look up."""
         try:
-            with os.scandir(base) as it:
-                for e in it:
-                    name = e.name
-                    if all_files:
-                        if e.is_symlink():
-                            continue
-                        if e.is_dir(follow_symlinks=False):
-                            out.append(("dir", name, None, None))
-                        elif e.is_file(follow_symlinks=False):
-                            st = e.stat(follow_symlinks=False)
-                            out.append(("file", name, st.st_size, st.st_mtime_ns))
-                    else:
-                        if _skipped_name(name):
-                            continue
-                        try:
-                            st = e.stat(follow_symlinks=True)
-                        except OSError:
-                            continue  # a dangling or looping link, or a file moved meanwhile
-                        if stat.S_ISDIR(st.st_mode):
-                            if e.is_symlink() and _loops(root.path, base, name):
-                                continue
-                            out.append(("dir", name, None, None))
-                        elif stat.S_ISREG(st.st_mode):
-                            if st.st_size > 0 and not name.endswith(P.COPYING_SUFFIX):
-                                out.append(("file", name, st.st_size, st.st_mtime_ns))
+            with os.scandir(folder(rel)) as names:
+                shown = (e.name for e in names if all_files or not _skipped_name(e.name))
+                for n, name in enumerate(shown):
+                    entry = local_entry(rel, name) if n < budget else ("name", name, None, None)
+                    if entry:
+                        yield entry
         except (FileNotFoundError, NotADirectoryError):
-            return []
-        return out
+            return
 
     def remote_entries(rel: str):
+        # One listing call gives sizes and times too, so nothing is left to look up.
         from pyarrow import fs as pafs
 
         fs, base = fsutil.arrow_fs(root.uri if not rel else root.child(rel))
-        out = []
         try:
             infos = fs.get_file_info(pafs.FileSelector(base, recursive=False))
         except FileNotFoundError:
-            return []
+            return
         for info in infos:
             name = info.base_name
             if not all_files and _skipped_name(name):
                 continue
             if info.type == pafs.FileType.Directory:
-                out.append(("dir", name, None, None))
+                yield "dir", name, None, None
             elif info.type == pafs.FileType.File:
                 if all_files or (info.size > 0 and not name.endswith(P.COPYING_SUFFIX)):
-                    out.append(("file", name, info.size, info.mtime_ns))
-        return out
+                    yield "file", name, info.size, info.mtime_ns
 
     entries = local_entries if root.is_local else remote_entries
 
+    def walk(kind: str, start: str):
+        """Rows (kind, rel_path, size, time) below one frontier row."""
+        queue, seen = deque(), 0
+        if kind == "name":
+            rel, _, name = start.rpartition("/")
+            entry = local_entry(rel, name)
+            if entry and entry[0] == "dir":
+                queue.append(start)
+            elif entry:
+                yield "file", start, *entry[2:]
+        else:
+            queue.append(start)
+        while queue and seen < budget:
+            rel = queue.popleft()
+            seen += 1
+            for kind, name, size, mtime_ns in entries(rel):
+                seen += 1
+                child = f"{rel}/{name}" if rel else name
+                if kind == "dir":
+                    queue.append(child)
+                else:
+                    yield kind, child, size, mtime_ns
+        for rel in queue:
+            yield "dir", rel, None, None
+
     def run(batches):
-        rows = {"kind": [], "rel_path": [], "size_bytes": [], "modified_at": []}
+        rows = []
 
         def flush():
-            batch = pa.RecordBatch.from_pydict(rows, schema=_WALK_ARROW)
-            for v in rows.values():
-                v.clear()
+            for kind, share in (("dir", 1 / FOLDERS_PER_TASK), ("name", 1 / budget)):
+                if handed_on is not None:
+                    handed_on.add(share * sum(r[0] == kind for r in rows))
+            if found is not None:
+                found.add(sum(r[0] == "file" for r in rows))
+            batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _WALK_ARROW)], schema=_WALK_ARROW)
+            rows.clear()
             return batch
 
         for batch in batches:
-            for start in batch.column(0).to_pylist():
-                queue = deque([start or ""])
-                seen = 0
-                while queue:
-                    if seen >= budget:
-                        if spilled is not None:
-                            spilled.add(len(queue))
-                        for rel in queue:
-                            rows["kind"].append("dir")
-                            rows["rel_path"].append(rel)
-                            rows["size_bytes"].append(None)
-                            rows["modified_at"].append(None)
-                        break
-                    rel = queue.popleft()
-                    listed = entries(rel)
-                    seen += len(listed) + 1
-                    for kind, name, size, mtime_ns in listed:
-                        child = join(rel, name)
-                        if kind == "dir":
-                            queue.append(child)
-                            continue
-                        if found is not None:
-                            found.add(1)
-                        rows["kind"].append("file")
-                        rows["rel_path"].append(child)
-                        rows["size_bytes"].append(size)
-                        rows["modified_at"].append(None if mtime_ns is None else mtime_ns // 1000)
-                    if len(rows["kind"]) >= 10000:
+            for kind, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for found_kind, rel, size, mtime_ns in walk(kind, start or ""):
+                    rows.append((found_kind, rel, size, None if mtime_ns is None else mtime_ns // 1000))
+                    if len(rows) >= 10000:
                         yield flush()
-        if rows["kind"]:
+        if rows:
             yield flush()
 
     return run
@@ -209,20 +216,20 @@ def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tup
     if not fsutil.exists_dir(loc.uri):
         raise FileNotFoundError(f"input folder does not exist: {root}")
     out_dir = scratch_dir(spark, "listing")
-    frontier = spark.createDataFrame([("",)], _FRONTIER)
+    frontier = spark.createDataFrame([("dir", "")], _FRONTIER)
     level = 0
     found = spark.sparkContext.accumulator(0)
     while True:
-        # Tasks report the folders they hand on, so no extra job is needed to
-        # learn whether another level follows.
-        spilled = spark.sparkContext.accumulator(0)
-        walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK, spilled, found)
+        # Tasks report what they hand on, so no extra job is needed to learn
+        # whether another level follows.
+        handed_on = spark.sparkContext.accumulator(0.0)
+        walk = _walker(loc.uri, all_files, ENTRIES_PER_TASK, handed_on, found)
         level_dir = f"{out_dir}/level={level}"
         frontier.mapInArrow(walk, _WALK_OUT).write.mode("overwrite").parquet(level_dir)
-        if spilled.value == 0:
+        if handed_on.value == 0:
             break
-        nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") == "dir")
-        frontier = nxt.select("rel_path").repartition(max(1, -(-spilled.value // FOLDERS_PER_TASK)), "rel_path")
+        nxt = spark.read.schema(_WALK_OUT).parquet(level_dir).where(F.col("kind") != "file")
+        frontier = nxt.select("kind", "rel_path").repartition(math.ceil(handed_on.value), "rel_path")
         level += 1
     files = (
         spark.read.schema(_WALK_OUT)

@@ -237,6 +237,21 @@ def test_wide_and_deep_tree_is_listed_over_several_levels(spark, tmp_path, monke
     assert {r.rel_path for r in scan_files(spark, root).collect()} == set(files)
 
 
+@pytest.mark.parametrize("all_files", [False, True])
+def test_one_huge_folder_is_looked_up_by_many_tasks(spark, tmp_path, monkeypatch, all_files):
+    from dropzone.sources import listing
+
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", 10)
+    root = str(tmp_path / "flat")
+    files = {f"f{i}.txt": b"x" for i in range(100)} | {f"d{i}/inner.txt": b"y" for i in range(15)}
+    make(root, {**files, ".hidden": b"h"})
+    found, n, tables = listing.list_tree_in(spark, root, all_files)
+    want = set(files) | ({".hidden"} if all_files else set())
+    assert sorted(r.rel_path for r in found.collect()) == sorted(want) and n == len(want)
+    level = os.path.join(tables.replace("file:", ""), "level=1")
+    assert sum(name.endswith(".parquet") for name in os.listdir(level)) > 5
+
+
 def test_conservation_and_repeated_single_runs_equal_one_full_run(spark, tmp_path):
     files = {"a": b"1", "b/c": b"22", "b/d/e": b"333", "z z": b"4444"}
     a, b = tmp_path / "A", tmp_path / "B"
