@@ -138,21 +138,6 @@ def exists_file(uri: str) -> bool:
     return fs.get_file_info(p).type == pafs.FileType.File
 
 
-def write_text(uri: str, text: str) -> None:
-    """Write a small text file (table settings kept beside its data)."""
-    lp = local_path(uri)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        tmp = f"{lp}.{uuid.uuid4().hex}"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, lp)
-        return
-    fs, p = arrow_fs(uri)
-    with fs.open_output_stream(p) as fh:
-        fh.write(text.encode())
-
-
 def remove_own_folder(uri: str) -> None:
     """Delete a scratch folder that this process created in the same run."""
     lp = local_path(uri)

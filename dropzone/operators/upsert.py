@@ -1,18 +1,15 @@
-"""Keyed tables updated by upsert: replay-safe merges without a table format.
-
-A keyed table is Parquet partitioned by a hash bucket of its key.  An upsert
-reduces the incoming rows to one per key (so a hot key is shrunk before any
-shuffle), reads only the buckets the batch touches, keeps the winning row per
-key, writes the result to a scratch table below the checkpoint folder to cut
-it from the files it was read from, and replaces just those buckets with a
-dynamic partition overwrite.
-The winner is chosen by an ordering column, so applying the same rows again,
-or in another order, leaves the table unchanged.
+"""Keyed tables updated by upsert: batches stored side by side, merged on reading.
+
+An upsert reduces its rows to one per key and writes them to folders named
+after their batches.  Repeating a batch replaces only its own rows, an
+interrupted write harms no other batch, and the cost of a batch depends on
+its own size, not on the table's.  Reading keeps, per key, the row that is
+greatest by an ordering column, so the order in which batches came does not
+matter.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,80 +17,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone import fsutil
-from dropzone.session import scratch_dir
-
-BUCKET = "_bucket"
-BUCKETS_FILE = "_buckets"
+from dropzone.operators.receipts import write_runs
 
-# Rows per bucket aimed at when a keyed table is created.
-ROWS_PER_BUCKET = 2_000_000
+BATCH = "_batch"
 
 
-def _reduce(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    cols = [c for c in df.columns if c not in keys and c != BUCKET]
+def greatest_rows(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Per key the row with the greatest ``order`` (ties keep any one of the tied rows)."""
+    cols = [c for c in df.columns if c not in keys]
     return (
-        df.withColumn("_order", order)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_row"))
+        df.groupBy(*keys)
+        .agg(F.max_by(F.struct(*cols), order).alias("_row"))
         .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+        .select(*df.columns)
     )
 
 
-def upsert(
-    batch: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    order: Column,
-    buckets: int | None = None,
-) -> None:
-    """Merge ``batch`` into the keyed table at ``folder``.
+def upsert(rows: DataFrame, folder: str, keys: Sequence[str], order: Column, batch: str | Column) -> None:
+    """Add ``rows`` to the keyed table at ``folder``.
 
-    ``order`` is evaluated on each row; per key the row with the greatest
-    value wins (ties keep an arbitrary one of the tied rows).  The number of
-    buckets is fixed when the table is created (from ``buckets``, or from the
-    size of the first batch) and kept with the table.
+    ``batch`` names the batch that all rows belong to, or is a column that
+    gives each row's batch; batches stored earlier under the same names are
+    replaced.  No rows change nothing.
     """
-    spark = batch.sparkSession
-    schema = T.StructType([batch.schema[c] for c in batch.columns])
-    reduced = _reduce(batch, keys, order)
-    exists = fsutil.exists_file(f"{folder}/{BUCKETS_FILE}")
-    if exists:
-        buckets = int(fsutil.read_bytes(f"{folder}/{BUCKETS_FILE}").decode())
-    else:
-        if buckets is None:
-            buckets = max(16, min(8192, math.ceil(reduced.count() / ROWS_PER_BUCKET)))
-        # Recorded before any data, so every row ever written used this count.
-        fsutil.write_text(f"{folder}/{BUCKETS_FILE}", str(buckets))
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = reduced.withColumn(BUCKET, bucket)
-    if exists:
-        # The touched bucket ids (at most the bucket count) become a partition
-        # filter, so only their folders are listed and read.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        stored = read_keyed(spark, folder, schema, with_bucket=True).where(F.col(BUCKET).isin(touched))
-        merged = _reduce(incoming.unionByName(stored), list(keys) + [BUCKET], order)
-        # Written once to a scratch table, so the overwrite below no longer
-        # reads the buckets it replaces.
-        staged = scratch_dir(spark, "upsert")
-        merged.write.parquet(staged)
-        merged = spark.read.schema(merged.schema).parquet(staged)
-    else:
-        staged = None
-        merged = incoming
-    # Rebalancing by bucket lets adaptive execution split a bucket that holds
-    # a hot share of the keys over several writing tasks.
-    (
-        merged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(folder)
-    )
-    if staged is not None:
-        fsutil.remove_own_folder(staged)
+    one = isinstance(batch, str)
+    named = greatest_rows(rows, keys, order).withColumn(BATCH, F.lit(batch) if one else batch)
+    write_runs(named, folder, BATCH, rebalance=not one)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches, before they are merged; none for a table not yet written."""
+    if not fsutil.exists_dir(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
-def read_keyed(spark: SparkSession, folder: str, schema: T.StructType, with_bucket: bool = False) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    df = spark.read.schema(full).parquet(folder)
-    return df if with_bucket else df.drop(BUCKET)
+def read_keyed(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], order: Column) -> DataFrame:
+    """The table's current rows, one per key."""
+    return greatest_rows(read_batches(spark, folder, schema), keys, order)
+
+
+def compact(spark: SparkSession, folder: str, into: str, schema: T.StructType, keys: Sequence[str], order: Column) -> None:
+    """Write the current rows as the first batch of a new table at ``into``.
+
+    Later upserts can go to the new table, also repeats of batches that it
+    already holds.  The old table is left as it is.
+    """
+    if fsutil.exists_dir(into):
+        raise ValueError(f"{into} exists already")
+    upsert(read_batches(spark, folder, schema), into, keys, order, "compacted")

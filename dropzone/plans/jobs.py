@@ -213,41 +213,42 @@ def write_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_receipt_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Upsert the receipt table into a history keyed by (run_id, rel_path) and
-    return the history as stored."""
+    """Upsert the receipt table, each run a batch of its own, into a history
+    keyed by (run_id, rel_path) and return the history as stored."""
     folder = f"{state_dir or scratch_dir(spark, 'history')}/receipt_history"
-    cols = ["run_id", "rel_path", "status", "error", "size_bytes", "target_path", "recorded_at"]
-    batch = _receipts(spark, tables_dir).select(*cols)
-    merge_history(batch, folder)
+    merge_history(_receipts(spark, tables_dir), folder)
     return read_history(spark, folder)
 
 
-HISTORY_COLUMNS = ["run_id", "rel_path", "status", "error", "size_bytes", "target_path", "recorded_at"]
+HISTORY = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("rel_path", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("target_path", T.StringType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)
+HISTORY_KEYS = ["run_id", "rel_path"]
 
 
-def merge_history(receipts: DataFrame, folder: str) -> None:
-    """Upsert receipts into a history table: per (run_id, rel_path) the latest
-    receipt, ties broken by status priority and then by the other columns so
-    that exact replays and reorderings give the same table."""
-    order = F.struct(
+def _latest_receipt():
+    """The latest receipt, ties broken by status priority and then by the
+    other columns, so that replays and reorderings give the same table."""
+    return F.struct(
         F.col("recorded_at"), status_rank("status"), F.col("status"), F.col("error"), F.col("size_bytes"), F.col("target_path")
     )
-    upsert(receipts.select(*HISTORY_COLUMNS), folder, ["run_id", "rel_path"], order)
+
+
+def merge_history(receipts: DataFrame, folder: str) -> None:
+    """Upsert the receipts of whole runs into a history table, one batch per run."""
+    upsert(receipts.select(*HISTORY.fieldNames()), folder, HISTORY_KEYS, _latest_receipt(), F.col("run_id"))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("run_id", T.StringType()),
-            T.StructField("rel_path", T.StringType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("error", T.StringType()),
-            T.StructField("size_bytes", T.LongType()),
-            T.StructField("target_path", T.StringType()),
-            T.StructField("recorded_at", T.TimestampType()),
-        ]
-    )
-    return read_keyed(spark, folder, schema)
+    return read_keyed(spark, folder, HISTORY, HISTORY_KEYS, _latest_receipt())
 
 
 def latest_status_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

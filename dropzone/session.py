@@ -1,6 +1,6 @@
 """Where jobs keep intermediate tables.
 
-Listings, saved move lists and upsert rewrites are written to the shared
+Listings, saved move lists and history tables are written to the shared
 folder the cluster names in ``spark.checkpoint.dir``, so every executor can
 read them and a lost executor costs nothing.  On a local master with no such
 setting a private temporary folder is set instead.
