@@ -20,22 +20,23 @@ from pyspark.sql import types as T
 
 from dropzone.functions import content as C
 from dropzone.functions import paths as P
+from dropzone.operators import naming
 from dropzone.operators.lines import emit_lines
-from dropzone.operators.pick import rank_rows
+from dropzone.operators.pick import pick_files, rank_rows
 from dropzone.session import ship_package
 
 
 def with_file_name(files: DataFrame) -> DataFrame:
-    return files.select("rel_path", P.file_name("path").alias("file_name"))
+    return naming.with_file_name(files).select("rel_path", "file_name")
 
 
 def with_target_path(files: DataFrame, target: str) -> DataFrame:
-    return files.select("rel_path", P.target_path(target, "rel_path").alias("target_path"))
+    return naming.with_target_path(files, target).select("rel_path", "target_path")
 
 
 def first_files(files: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest rel_paths (UTF-8 byte order), numbered from 1."""
-    top = files.select("rel_path", F.col("length").alias("size_bytes")).orderBy("rel_path").limit(n)
+    top = pick_files(files.select("rel_path", F.col("length").alias("size_bytes")), n)
     return rank_rows(top, ["rel_path"]).select("rank", "rel_path", "size_bytes")
 
 
@@ -171,16 +172,15 @@ def archive_overwrites(inbox: DataFrame, archive: DataFrame) -> DataFrame:
     Both sides are reduced to digests before the join, so content is compared
     without moving it.
     """
-    a = _digests(inbox).alias("i")
-    b = _digests(archive).alias("a")
+    cols = ["rel_path", "length", "modification_time", C.sha256_hex("content").alias("sha256")]
+    a = inbox.select(*cols).alias("i")
+    b = archive.select(*cols).alias("a")
     return a.join(b, "rel_path").select(
         "rel_path",
         F.col("i.length").alias("inbox_length"),
         F.col("a.length").alias("archive_length"),
         (
-            (F.col("i.length") == F.col("a.length"))
-            & (F.col("i.md5") == F.col("a.md5"))
-            & (F.col("i.sha256") == F.col("a.sha256"))
+            (F.col("i.length") == F.col("a.length")) & (F.col("i.sha256") == F.col("a.sha256"))
         ).alias("same_content"),
         (F.col("i.modification_time") > F.col("a.modification_time")).alias("inbox_newer"),
     )

@@ -20,8 +20,9 @@ SYMLINK = "symlink"
 POLLS_PER_DAY = 96
 
 
-def last_poll_id(log: DataFrame):
-    return log.agg(F.max("poll_id")).first()[0]
+def last_poll_id(log: DataFrame) -> int:
+    """The last poll's id; -1 for an empty log."""
+    return log.agg(F.coalesce(F.max("poll_id"), F.lit(-1))).first()[0]
 
 
 def utc_day(ts):

@@ -4,10 +4,12 @@ brute-force Python versions of the same rules."""
 import datetime as dt
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dropzone.functions import paths as P
-from dropzone.operators.upsert import read_keyed, upsert
+from dropzone.operators.upsert import compact, read_keyed, upsert
 from dropzone.plans import inventory, polls, runs
 
 
@@ -97,9 +99,9 @@ def test_error_kinds(spark):
 
 
 def test_history_upsert_is_idempotent_and_order_free(spark, tmp_path):
-    from dropzone.plans.jobs import HISTORY_COLUMNS, merge_history, read_history
+    from dropzone.plans.jobs import merge_history, read_history
 
-    df = spark.createDataFrame(_receipt_rows(), RECEIPT_SCHEMA).select(*HISTORY_COLUMNS)
+    df = spark.createDataFrame(_receipt_rows(), RECEIPT_SCHEMA)
     one, two = str(tmp_path / "h1"), str(tmp_path / "h2")
     merge_history(df, one)
     for run in ("r3", "r2", "r1", "r2"):  # run by run, out of order, with a replay
@@ -126,10 +128,17 @@ def test_config_check_parses_any_key_order_and_rejects_non_objects(spark):
         ("c", '{"source_location": "/in", "target_location": "/inbox"}'),
         ("d", "[1, 2]"),
         ("e", '{"source_location": "/in"}'),
+        # Broken on purpose: only a whole, strict object counts.
+        ("f", '{"source_location": "/in", "target_location": "/in", "limit": 1} junk'),
+        ("g", "{'source_location': '/in', 'target_location': '/in'}"),
+        ("h", '{"limit": 1}] junk'),
+        ("i", '{"limit": 1}, {"limit": 2}'),
+        ("j", '{"limit": 1'),
+        ("k", None),
     ]
     df = spark.createDataFrame(rows, "run_id string, conf string")
     got = {r.run_id: (r.limit, r.all_files, r.target_inside_source) for r in runs.run_config_check(df).collect()}
-    assert got == {"a": (None, False, True), "b": (5, True, True), "c": (None, False, False), "d": (None, False, None), "e": (None, False, None)}
+    assert got == {"a": (None, False, True), "b": (5, True, True), "c": (None, False, False), **{k: (None, False, None) for k in "defghijk"}}
 
 
 def test_reused_paths_split_runs_of_consecutive_polls(spark):
@@ -140,14 +149,75 @@ def test_reused_paths_split_runs_of_consecutive_polls(spark):
     assert got == [("a", 3, 7)]
 
 
+KV = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+
+def _stored(spark, folder):
+    return sorted(tuple(r) for r in read_keyed(spark, folder, KV, ["k"], F.col("v")).collect())
+
+
+def _put(spark, folder, batch, *rows):
+    upsert(spark.createDataFrame(rows, KV), folder, ["k"], F.col("v"), batch)
+
+
 def test_upsert_keeps_the_greatest_order_per_key(spark, tmp_path):
-    from pyspark.sql import types as T
+    folder = str(tmp_path / "kv")
+    assert _stored(spark, folder) == []
+    _put(spark, folder, "1", ("a", 1), ("b", 5), ("b", 4))
+    _put(spark, folder, "2", ("a", 3), ("b", 2), ("c", 0), (None, 7))
+    _put(spark, folder, "1", ("a", 1), ("b", 5), ("b", 4))  # a replay
+    _put(spark, folder, "3")
+    rows = read_keyed(spark, folder, KV, ["k"], F.col("v")).collect()
+    assert {r.k: r.v for r in rows} == {"a": 3, "b": 5, "c": 0, None: 7} and len(rows) == 4
+
 
+def test_interrupted_upsert_loses_nothing_and_batches_cost_their_own_size(spark, tmp_path):
     folder = str(tmp_path / "kv")
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    upsert(spark.createDataFrame([("a", 1), ("b", 5)], schema), folder, ["k"], F.col("v"), buckets=4)
-    upsert(spark.createDataFrame([("a", 3), ("b", 2), ("c", 0)], schema), folder, ["k"], F.col("v"), buckets=4)
-    assert sorted(tuple(r) for r in read_keyed(spark, folder, schema).collect()) == [("a", 3), ("b", 5), ("c", 0)]
+    _put(spark, folder, "1", *[(f"k{i}", i) for i in range(100)])
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "kv").rglob("*.parquet")}
+    broken = spark.createDataFrame([("k1", 500)], KV).withColumn("v", F.raise_error(F.lit("interrupted")).cast("long"))
+    with pytest.raises(Exception, match="interrupted"):
+        upsert(broken, folder, ["k"], F.col("v"), "2")
+    assert _stored(spark, folder) == sorted((f"k{i}", i) for i in range(100))
+    _put(spark, folder, "2", ("k1", 500))
+    assert dict(_stored(spark, folder))["k1"] == 500
+    # Files of other batches are never written again.
+    assert all(f.stat().st_mtime_ns == t for f, t in files.items())
+
+
+def test_compacted_table_takes_later_and_repeated_batches(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    _put(spark, old, "1", ("a", 1), ("b", 5))
+    _put(spark, old, "2", ("a", 3))
+    compact(spark, old, new, KV, ["k"], F.col("v"))
+    _put(spark, new, "2", ("a", 3))
+    _put(spark, new, "3", ("b", 6))
+    assert _stored(spark, new) == [("a", 3), ("b", 6)] and _stored(spark, old) == [("a", 3), ("b", 5)]
+    with pytest.raises(ValueError):
+        compact(spark, old, new, KV, ["k"], F.col("v"))
+
+
+LOG = "poll_id long, poll_at timestamp, logged_at timestamp, rel_path string, entry_type string, size_bytes long, modified_at timestamp"
+
+
+def test_poll_reports_of_an_empty_log_are_empty(spark):
+    log = spark.createDataFrame([], LOG)
+    for report in (polls.file_presence, polls.ready_files, polls.stuck_files, polls.symlink_entries, polls.new_arrivals):
+        assert report(log).collect() == []
+
+
+def test_skipped_files_are_reported_once_per_waiting_period(spark):
+    at = lambda poll, minutes=0: dt.datetime(2026, 11, 1) + dt.timedelta(minutes=15 * poll + minutes)
+    present = {"stuck": range(1, 9), "back": (1, 2, 5, 6), "taken": (1,), "receipted": range(1, 9), ".hidden": range(1, 9)}
+    log = [(k, at(k), at(k), name, "file", 5, None) for name, ks in present.items() for k in ks]
+    log += [(k, at(k), at(k), "other", "symlink", None, None) for k in range(1, 9)]
+    # Runs start after polls 1, 3 and 5 and end before the next one.
+    run_rows = [(f"r{k}", "batch", "success", at(k, 1), at(k, 5), "{}") for k in (1, 3, 5)]
+    run_rows.append(("limited", "batch", "success", at(1, 1), at(1, 5), '{"limit": 1}'))
+    runs_df = spark.createDataFrame(run_rows, "run_id string, mode string, state string, started_at timestamp, ended_at timestamp, conf string")
+    receipts = spark.createDataFrame([(f"r{k}", "receipted") for k in (1, 3, 5)], "run_id string, rel_path string")
+    got = sorted(tuple(r) for r in runs.receipt_gaps(runs_df, receipts, spark.createDataFrame(log, LOG)).collect())
+    assert got == [("back", 1, 5, "r1", 1), ("back", 5, 5, "r5", 1), ("stuck", 1, 5, "r1", 3)]
 
 
 def test_as_of_matches_nearest_poll_across_days(spark):
