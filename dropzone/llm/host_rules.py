@@ -106,7 +106,8 @@ def host_verdicts(measured: DataFrame, host: str = "source", most_failures: floa
     # Of the variance between rates, what chance alone explains is no difference between hosts.
     chance = F.col("mean") * (1 - F.col("mean"))
     real = F.greatest(F.col("variance") - chance * F.col("noise"), chance / 1000)
-    strength = F.greatest(chance / real - 1, F.lit(1.0))
+    # If all documents fail, or none, both are 0 and the prior counts as one document.
+    strength = F.greatest(F.try_divide(chance, real) - 1, F.lit(1.0))
     prior = spread.select("mean", F.coalesce(strength, F.lit(1.0)).alias("strength")).first() or (0.0, 1.0)
     mean, strength = prior[0] or 0.0, prior[1]
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)

@@ -63,13 +63,14 @@ def fit_languages(documents: DataFrame, most_rows: int = 6000, per_language: int
 
     Uses text and non-null lang of at most about ``most_rows`` documents,
     spread evenly over the languages and picked by a hash of the text.  A
-    centroid's radius leaves out the share ``strays`` of its own texts.
+    centroid's radius leaves out the share ``strays`` of its own texts.  With
+    nothing to learn from, every text is ``und``.
     """
     ship_package(documents.sparkSession)
     known = documents.where("lang is not null and text is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_rows // 10).collect()}
     if not sizes:
-        raise ValueError("no document has a language to learn from")
+        return Centroids([UNDETERMINED], np.ones(BUCKETS), np.zeros((1, BUCKETS), np.float32), np.full(1, np.inf))
     each = most_rows / len(sizes)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))])
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)

@@ -1,7 +1,6 @@
 import re
 from collections import defaultdict
 
-import pytest
 
 from dropzone.llm import chat, host_rules, jaccard_join, language_id, language_model, quality_model
 from dropzone.llm.components import components
@@ -111,5 +110,7 @@ def test_language_on_held_out_documents(spark, data_dir):
     assert (held["lang"] == [x["lang"] for x in held["x"]]).mean() > 0.95
     odd = spark.createDataFrame([(None,), ("",), ("12 34!",), ("日本語",)], "text string").select(language_id.identify_language("text", model).alias("x"))
     assert [r.x.lang == "und" for r in odd.collect()] == [True, True, True, False]
-    with pytest.raises(ValueError):
-        language_id.fit_languages(documents.limit(0))
+    # With nothing to learn from, a text is of no known language.
+    nothing = language_id.fit_languages(documents.limit(0))
+    found = documents.select(language_id.identify_language("text", nothing).alias("x")).select("x.*").distinct().collect()
+    assert [tuple(r) for r in found] == [("und", 0.0, True)]
