@@ -1,7 +1,6 @@
 import re
 from collections import defaultdict
 
-
 from dropzone.llm import chat, host_rules, jaccard_join, language_id, language_model, quality_model
 from dropzone.llm.components import components
 
