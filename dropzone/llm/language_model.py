@@ -1,14 +1,15 @@
 """Log-likelihood of whole documents under a recurrent language model.
 
-The probability of a word is that of its class, which a gated recurrent
-network predicts from all words before, times the word's share of its class.
-The network is trained on a bounded sample; shares come from the counts of all
-words of the training documents.
+A gated recurrent network reads all words before and predicts the class of the
+next word, and then the word among the frequent ones of its class.  The rare
+words of a class are predicted together and share that probability by their
+counts.  Both the network and the counts learn from all training documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.llm.recurrent import Network, log_likelihoods, new_network, train
-from dropzone.llm.words import find_words, mix, runs, written
+from dropzone.llm.recurrent import Network, Trainer, log_likelihoods, new_network
+from dropzone.llm.words import Words, find_words, mix, runs, written
 from dropzone.session import ship_package
 
 # Classes: the end of a text, the most frequent words one by one, and the rest by their last two bytes.
 END, OWN_CLASS, ENDINGS = 0, 47, 80
-CLASSES = 1 + OWN_CLASS + ENDINGS
+# So many words, the most frequent ones, are known to the network one by one.
+LEARNED = OWN_CLASS
 HIDDEN = 32
+# The network is fitted in so many rounds, and its weights are averaged after each.  From SPLIT words on, each round has its own share of the documents.
+ROUNDS, SPLIT = 4, 10_000_000
+# Texts of fewer words in all are read several times in each round, at most so often.
+FEW, AGAIN = 1_000_000, 20
 # Frequent words are counted in place, in a table of so many slots; others are shuffled.
 SLOTS = 1 << 19
 # Words of one task that the network reads together.
@@ -31,38 +37,118 @@ TOGETHER = 3_000_000
 _END_KEY = 1  # stands for the end of a text among word hashes
 
 
-@dataclass
-class Frequent:
-    """A table of frequent words: each slot holds one word's hash, or 0."""
-
-    keys: np.ndarray
-    own: np.ndarray  # hashes of the words that are classes by themselves, sorted
-
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        """The slot of each word, or -1."""
-        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        return np.where(self.keys[slot] == hashes, slot, -1)
-
-    def classes(self, words) -> np.ndarray:
-        last, prior = words.raw[words.ends - 1].astype(np.uint64), words.raw[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
-        out = (1 + OWN_CLASS + mix(last * np.uint64(256) + prior) % np.uint64(ENDINGS)).astype(np.int16)
-        if len(self.own):
-            at = np.minimum(np.searchsorted(self.own, words.hashes), len(self.own) - 1)
-            out = np.where(self.own[at] == words.hashes, 1 + at, out).astype(np.int16)
-        return out
-
-
-def _learn(texts: pa.Array) -> tuple[Frequent, Network]:
-    """Pick frequent words and train the network on sampled texts."""
-    found = [find_words(texts.slice(start, n), lower=True) for start, n in runs(texts)]
-    hashes, counts = np.unique(np.concatenate([w.hashes for w in found] or [np.zeros(0, np.uint64)]), return_counts=True)
-    order = np.argsort(counts, kind="stable")
+def _endings(words: Words) -> np.ndarray:
+    """The class of each word by its last two bytes."""
+    last, prior = words.raw[words.ends - 1].astype(np.uint64), words.raw[np.maximum(words.ends - 2, words.starts)].astype(np.uint64)
+    return (mix(last * np.uint64(256) + prior) % np.uint64(ENDINGS)).astype(np.int16)
+
+
+def _slots(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The slot of each word in a table of hashes, or -1."""
+    slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+    return np.where(keys[slot] == hashes, slot, -1)
+
+
+def _likely_frequent(texts: pa.Array) -> np.ndarray:
+    """A table of the most frequent words of some texts: each slot holds one word's hash, or 0."""
+    found = [find_words(texts.slice(start, n), lower=True).hashes for start, n in runs(texts)]
+    hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+    hashes = hashes[np.argsort(counts, kind="stable")]
     keys = np.zeros(SLOTS, np.uint64)
-    keys[(hashes[order] & np.uint64(SLOTS - 1)).astype(np.int64)] = hashes[order]  # the most frequent word of a slot comes last
-    frequent = Frequent(keys, np.sort(hashes[order][-OWN_CLASS:]))
-    sequences = [np.append(s, END) for w in found for s in np.split(frequent.classes(w), np.cumsum(w.counts)[:-1])]
-    shares = np.bincount(np.concatenate(sequences or [[END]]), minlength=CLASSES) + 0.5
-    return frequent, train(new_network(CLASSES, HIDDEN, shares / shares.sum()), sequences, END)
+    keys[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)] = hashes  # the most frequent word of a slot comes last
+    return keys
+
+
+@dataclass
+class Vocabulary:
+    """The network's words, class by class: END, frequent words alone, then each ending's rare words as one and its frequent words."""
+
+    hashes: np.ndarray  # of the frequent words, sorted
+    ids: np.ndarray  # of the same words
+    first: np.ndarray  # of each class, and past the last one
+    counts: np.ndarray  # of each id in the training documents
+    room: np.ndarray  # log10 of each id's smoothed count
+
+    def encode(self, words: Words) -> np.ndarray:
+        out = self.first[_endings(words) - ENDINGS - 1]
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
+            out = np.where(self.hashes[at] == words.hashes, self.ids[at], out)
+        return out.astype(np.int16)
+
+
+def _vocabulary(words: np.ndarray, counts: np.ndarray, endings: np.ndarray, ends: int, sums: np.ndarray, distinct: np.ndarray) -> Vocabulary:
+    """Lay out frequent words, given with the most frequent first; ``sums`` and ``distinct`` count all words of each ending."""
+    own = min(OWN_CLASS, len(words))
+    order = np.append(np.arange(own), own + np.argsort(endings[own:], kind="stable"))
+    words, counts, endings = words[order], counts[order], endings[order]
+    sizes = 1 + np.bincount(endings[own:], minlength=ENDINGS)
+    first = np.append(np.arange(own + 1), own + 1 + np.append(0, np.cumsum(sizes)))
+    ids = np.arange(1, len(words) + 1)
+    ids[own:] += endings[own:] + 1  # a class begins with its rare words
+    rare, kinds = sums - np.bincount(endings, counts, ENDINGS), distinct - np.bincount(endings, minlength=ENDINGS)
+    total, room = np.zeros(first[-1]), np.zeros(first[-1])
+    total[END], total[ids], total[first[own + 1 : -1]] = ends, counts, rare
+    room[:] = np.log10(total + 0.1)
+    room[first[own + 1 : -1]] = np.log10(rare + 0.1 * (kinds + 1))
+    by_hash = np.argsort(words)
+    return Vocabulary(words[by_hash], ids[by_hash], first, total, room)
+
+
+def _fit(documents: DataFrame, vocabulary: Vocabulary) -> Network:
+    """Fit the network to all documents: in each round every task goes on from the same weights with its own texts."""
+    context = documents.sparkSession.sparkContext
+    net = new_network(vocabulary.first, HIDDEN, vocabulary.counts)
+    total = vocabulary.counts.sum()
+    parts, times = ROUNDS if total >= SPLIT else 1, int(np.clip(FEW // max(total, 1), 1, AGAIN))
+    for k in range(ROUNDS):
+        shared = context.broadcast((vocabulary, net))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=0.01 * 0.1 ** (k / (ROUNDS - 1))) -> Iterator[pa.RecordBatch]:
+            """How one task's texts change the weights, and how often each word was there."""
+            vocabulary, old = shared.value
+            trainer = Trainer(deepcopy(old), END, rate)
+            seen, held, read = np.zeros(vocabulary.first[-1], np.int64), [], 0
+
+            def flush() -> None:
+                words = np.concatenate(held)
+                seen[:] += np.bincount(words, minlength=len(seen))
+                for _ in range(times):
+                    trainer.learn(words)
+
+            for batch in batches:
+                for start, n in runs(batch.column("text")):
+                    words = find_words(batch.column("text").slice(start, n), lower=True)
+                    held.append(np.insert(vocabulary.encode(words), np.cumsum(words.counts), END))
+                    read += len(held[-1])
+                    if read >= TOGETHER:
+                        flush()
+                        held, read = [], 0
+            if held:
+                flush()
+            if seen.any():
+                change = np.concatenate([(new - w).ravel() for new, w in zip(trainer.net.weights(), old.weights())])
+                yield pa.RecordBatch.from_pydict({"seen": [seen.tobytes()], "change": [change.astype(np.float16).tobytes()]})
+
+        def add(sums, row):
+            """Input weights of a word count as often as it was read, all others by the words of the task."""
+            seen, change = np.frombuffer(row["seen"], np.int64), np.frombuffer(row["change"], np.float16).astype(np.float32)
+            inputs = len(seen) * 3 * HIDDEN
+            change[:inputs] *= np.repeat(seen, 3 * HIDDEN)
+            change[inputs:] *= seen.sum()
+            return sums[0] + seen, sums[1] + change
+
+        share = documents.where(F.pmod("key", F.lit(parts)) == k % parts).select("text")
+        changes = share.mapInArrow(learn, "seen binary, change binary").rdd
+        seen, change = changes.treeAggregate((0, 0), add, lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=3)
+        if np.any(seen):
+            change[: net.inputs.size] /= np.repeat(np.maximum(seen, 1), 3 * HIDDEN)
+            change[net.inputs.size :] /= seen.sum()
+            at = 0
+            for w in net.weights():
+                w += change[at : at + w.size].reshape(w.shape)
+                at += w.size
+    return net
 
 
 def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> DataFrame:
@@ -74,9 +160,10 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
     probability under smoothed word counts) and ``score`` (log10 probability
     under the model).  A-Z count as a-z.
 
-    Word counts cover all training documents.  The network sees about
-    ``sample_bytes`` of them, picked by a hash of their texts.  Null and empty
-    texts are an end alone; repeated rows are scored, and counted, each time.
+    Counts and network cover all training documents.  About ``sample_bytes`` of
+    them tell which words to count in place, which saves time and changes no
+    count.  Null and empty texts are an end alone; repeated rows are scored, and
+    counted, each time.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -86,14 +173,14 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
     size = documents.where("learn").agg(F.sum(F.octet_length("text"))).first()[0] or 0
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     sample = documents.where("learn").where(luck < sample_bytes / max(size, 1)).select("text").limit(sample_bytes // 100).toArrow()
-    frequent, net = _learn(pa.chunked_array(sample["text"]).combine_chunks() if len(sample) else pa.array([], pa.string()))
-    shared = spark.sparkContext.broadcast((frequent, net))  # of fixed size
+    keys = _likely_frequent(pa.chunked_array(sample["text"]).combine_chunks() if len(sample) else pa.array([], pa.string()))
+    shared = spark.sparkContext.broadcast(keys)  # of fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of frequent words, once per task, and every other word of every text."""
-        frequent, _ = shared.value
+        keys = shared.value
         seen, ends = np.zeros(SLOTS, np.int64), 0
-        sizes, kinds = np.zeros(CLASSES, np.int64), np.zeros(SLOTS, np.int16)
+        kinds = np.zeros(SLOTS, np.int16)
 
         def rows(word, key, n, learn, kind) -> pa.RecordBatch:
             columns = [(word.astype(np.int64), pa.int64()), (key, pa.int64()), (n, pa.int64()), (learn, pa.bool_()), (kind, pa.int16())]
@@ -105,7 +192,7 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
                 words = find_words(part.column("text"), lower=True)
                 doc = np.repeat(np.arange(n), words.counts)
                 learn = part.column("learn").to_numpy(zero_copy_only=False)
-                slot, kind = frequent.slots(words.hashes), frequent.classes(words)
+                slot, kind = _slots(keys, words.hashes), _endings(words)
                 ends += int(learn.sum())
                 counted = slot[(slot >= 0) & learn[doc]]
                 seen += np.bincount(counted, minlength=SLOTS) if len(counted) else 0
@@ -115,8 +202,8 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
                 one = rare[one]
                 yield rows(words.hashes[one], part.column("key").to_numpy()[doc[one]], times, learn[doc[one]], kind[one])
         used = np.flatnonzero(seen)
-        yield rows(frequent.keys[used], np.zeros(len(used), np.int64), seen[used], np.full(len(used), None), kinds[used])
-        yield rows(np.array([_END_KEY]), np.zeros(1, np.int64), np.array([ends]), np.array([None]), np.array([END], np.int16))
+        yield rows(keys[used], np.zeros(len(used), np.int64), seen[used], np.full(len(used), None), kinds[used])
+        yield rows(np.array([_END_KEY]), np.zeros(1, np.int64), np.array([ends]), np.array([None]), np.array([-1], np.int16))
 
     found = written(documents.select("text", "key", "learn").mapInArrow(count, "word long, key long, n long, learn boolean, class short"), "words")
     # Rows without a "learn" are sums over training documents.
@@ -126,13 +213,17 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
     tokens, distinct = sum(c for c, _ in by_class.values()), sum(v for _, v in by_class.values())
     common = totals.join(found.where("learn is null").select("word").distinct(), "word").select("word", "c").toArrow()  # at most SLOTS rows
     seen = dict(zip(common["word"].to_pylist(), common["c"].to_pylist()))
-    counts = np.array([seen.get(k, 0) for k in frequent.keys.astype(np.int64).tolist()], np.int64)
-    room = np.log10([by_class.get(k, (0, 0))[0] + 0.1 * (by_class.get(k, (0, 0))[1] + 1) for k in range(CLASSES)])
-    tables = spark.sparkContext.broadcast((counts, room, seen.get(_END_KEY, 0)))
+    counts = np.array([seen.get(k, 0) for k in keys.astype(np.int64).tolist()], np.int64)
+    top = totals.where("class >= 0").orderBy(F.desc("c"), "word").limit(LEARNED).toArrow()
+    top = [top[c].to_numpy() for c in ("word", "c", "class")]
+    sums, kinds = (np.array([by_class.get(k, (0, 0))[i] for k in range(ENDINGS)]) for i in (0, 1))
+    vocabulary = _vocabulary(top[0].astype(np.uint64), top[1], top[2].astype(np.int64), seen.get(_END_KEY, 0), sums, kinds)
+    tables = spark.sparkContext.broadcast((counts, vocabulary, _fit(documents.where("learn"), vocabulary)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the network and the frequent words say of each text."""
-        (frequent, net), (counts, room, ends) = shared.value, tables.value
+        keys, (counts, vocabulary, net) = shared.value, tables.value
+        room, ends = vocabulary.room, vocabulary.counts[END]
         weight, known = np.log10(counts + 0.1), counts > 0
         held, sequences, read = [], [], 0
 
@@ -147,14 +238,14 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
                 part = batch.slice(start, n)
                 words = find_words(part.column("text"), lower=True)
                 doc = np.repeat(np.arange(n), words.counts)
-                slot, kind = frequent.slots(words.hashes), frequent.classes(words)
+                slot, ids = _slots(keys, words.hashes), vocabulary.encode(words)
                 add = lambda x, doc=doc, n=n: np.bincount(doc, x, minlength=n)
                 held.append((
                     part.column("doc_id"), part.column("key"), part.column("learn"), words.counts + 1,
                     add((slot >= 0) & known[slot]).astype(np.int64) + int(ends > 0),
-                    add(np.where(slot >= 0, weight[slot], 0)) + np.log10(ends + 0.1), add(room[kind]) + room[END],
+                    add(np.where(slot >= 0, weight[slot], 0)) + np.log10(ends + 0.1), add(room[ids]) + room[END],
                 ))
-                sequences += [np.append(s, np.int16(END)) for s in np.split(kind, np.cumsum(words.counts)[:-1])]
+                sequences += [np.append(s, np.int16(END)) for s in np.split(ids, np.cumsum(words.counts)[:-1])]
                 read += len(doc)
                 if read >= TOGETHER:
                     yield result()

@@ -1,19 +1,24 @@
-"""A small gated recurrent network over word classes, trained and run in numpy."""
+"""A small gated recurrent network over words, trained and run in numpy.
+
+The words are laid out class by class.  The network predicts the class of the
+next word, and then the word among those of its class.
+"""
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 
 
 @dataclass
 class Network:
-    """Weights: input class -> gates, state -> gates, gate bias, state -> classes, class bias.
+    """Weights: input word -> gates, state -> gates, gate bias, state -> classes, class bias, state -> words, word bias.
 
-    The gates are update, reset and candidate, side by side.
+    The gates are update, reset and candidate, side by side.  The words of
+    class k are ``first[k]`` to ``first[k + 1]``.
     """
 
     inputs: np.ndarray
@@ -21,20 +26,33 @@ class Network:
     gates: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
+    words: np.ndarray
+    word_bias: np.ndarray
+    first: np.ndarray
 
     def weights(self) -> list[np.ndarray]:
-        return [self.inputs, self.recurrent, self.gates, self.outputs, self.bias]
+        return [getattr(self, f.name) for f in fields(self)[:-1]]
+
+    def kinds(self) -> np.ndarray:
+        """The class of each word."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
 
+def new_network(first: np.ndarray, hidden: int, counts: np.ndarray, seed: int = 0) -> Network:
+    """Random weights, and biases that start at the log shares of the classes and of the words in them.
 
-def new_network(classes: int, hidden: int, shares: np.ndarray, seed: int = 0) -> Network:
-    """Random weights, and a bias that starts at the classes' log shares."""
+    Words of a class start out alike as inputs.
+    """
     random = np.random.default_rng(seed)
     normal = lambda *shape, scale: random.normal(0, scale, shape).astype(np.float32)
     gates = np.zeros(3 * hidden, np.float32)
     gates[:hidden] = -1.0  # keep most of the state at first
+    counts = counts + 0.5
+    sums, sizes = np.add.reduceat(counts, first[:-1]), np.diff(first)
     return Network(
-        normal(classes, 3 * hidden, scale=0.3), normal(hidden, 3 * hidden, scale=hidden**-0.5), gates,
-        normal(hidden, classes, scale=0.05), np.log(np.maximum(shares, 1e-9)).astype(np.float32),
+        np.repeat(normal(len(sizes), 3 * hidden, scale=0.3), sizes, axis=0), normal(hidden, 3 * hidden, scale=hidden**-0.5), gates,
+        normal(hidden, len(sizes), scale=0.05), np.log(sums / sums.sum()).astype(np.float32),
+        np.zeros((len(counts), hidden), np.float32), np.log(counts / np.repeat(sums, sizes)).astype(np.float32), first,
     )
 
 
@@ -52,15 +70,47 @@ def _step(net: Network, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, .
     return h + update * (candidate - h), update, reset, candidate, r[:, 2 * n :]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's probabilities, in place of ``x``, and the log-probability of its wanted column."""
+    x -= x.max(1, keepdims=True)
+    picked = x[np.arange(len(x)), wanted]
+    np.exp(x, out=x)
+    total = x.sum(1, keepdims=True)
+    x /= total
+    return x, picked - np.log(total[:, 0])
+
+
+def _predict(net: Network, kinds: np.ndarray, states: np.ndarray, wanted: np.ndarray, slopes: list[np.ndarray] | None = None):
+    """The log-probability of each wanted word after its state.
+
+    With ``slopes``, the gradients of the mean loss are put there for the
+    output weights, and those for the states are returned too.
+    """
+    kind, down = kinds[wanted], None
+    p, scores = _softmax(states @ net.outputs + net.bias, kind)
+    if slopes:
+        p[np.arange(len(p)), kind] -= 1
+        p *= np.float32(1 / len(p))
+        slopes[3], slopes[4], down = states.T @ p, p.sum(0), p @ net.outputs.T
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    edges = np.searchsorted(kind[order], np.arange(len(net.first)))
+    for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(net.first) > 1)):
+        rows, own = order[edges[k] : edges[k + 1]], slice(net.first[k], net.first[k + 1])
+        some, at = states[rows], wanted[rows] - net.first[k]
+        p, inner = _softmax(some @ net.words[own].T + net.word_bias[own], at)
+        scores[rows] += inner
+        if slopes:
+            p[np.arange(len(p)), at] -= 1
+            p *= np.float32(1 / len(states))
+            slopes[5][own], slopes[6][own] = p.T @ some, p.sum(0)
+            down[rows] += p @ net.words[own]
+    return scores, down
 
 
 def lanes(sequences: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """Lay sequences end to end in ``count`` lanes of about equal length, longest first.
 
-    Returns the classes to predict (steps x lanes, -1 for none), where a
+    Returns the words to predict (steps x lanes, -1 for none), where a
     sequence starts, and each sequence's lane and first step.
     """
     count = max(1, min(count, len(sequences)))
@@ -78,14 +128,14 @@ def lanes(sequences: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.n
 
 
 def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 512, window: int = 16) -> np.ndarray:
-    """The natural log-likelihood of each whole sequence of classes.
+    """The natural log-likelihood of each whole sequence of words.
 
-    Each starts from an empty state after the class ``end``.  The state is
+    Each starts from an empty state after the word ``end``.  The state is
     carried from window to window, so length has no limit.
     """
     longest, total = max(map(len, sequences)), sum(map(len, sequences))
     target, start, place = lanes(sequences, min(count, max(32, total // longest)))
-    h = np.zeros((target.shape[1], net.recurrent.shape[0]), np.float32)
+    h, kinds = np.zeros((target.shape[1], net.recurrent.shape[0]), np.float32), net.kinds()
     before, scores = np.full(target.shape[1], end), np.zeros(target.shape)
     for first in range(0, len(target), window):
         part, states = target[first : first + window], []
@@ -95,68 +145,77 @@ def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, cou
             h[live] = state = _step(net, h[live], before[live])[0]
             before = np.maximum(row, 0)
             states.append(state)
-        logits = _log_softmax(np.stack(states) @ net.outputs + net.bias)
         wanted = part[:, live]
-        picked = np.take_along_axis(logits, np.maximum(wanted, 0)[:, :, None].astype(np.int64), 2)[:, :, 0]
-        scores[first : first + window, live] = np.where(wanted >= 0, picked, 0)
+        there = wanted >= 0
+        found = np.zeros(wanted.shape)
+        found[there] = _predict(net, kinds, np.stack(states)[there], wanted[there])[0]
+        scores[first : first + window, live] = found
     total = np.vstack([np.zeros((1, target.shape[1])), np.cumsum(scores, axis=0)])
     return np.array([total[step + len(s), lane] - total[step, lane] for (lane, step), s in zip(place, sequences)])
 
 
-def train(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 128, window: int = 16, rate: float = 0.01, rounds: int = 2, longest: int = 1024) -> Network:
-    """Fit by truncated backpropagation through time: gradients stop at each window, the state goes on.
-
-    Longer sequences are cut at ``longest``, which keeps all lanes at work.
-    """
-    sequences = [s[k : k + longest] for s in sequences for k in range(0, len(s), longest)]
-    if not sequences:
-        return net
-    target, start, _ = lanes(sequences, count)
-    moments, step = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()], 0
-    total = rounds * -(-len(target) // window)
-    for _ in range(rounds):
-        h, before = np.zeros((target.shape[1], net.recurrent.shape[0]), np.float32), np.full(target.shape[1], end)
-        for first in range(0, len(target), window):
-            h, before, slopes = _window(net, h, before, target[first : first + window], start[first : first + window], end)
-            norm = np.sqrt(sum(float((g**2).sum()) for g in slopes))
-            step += 1
-            for w, g, (m, v) in zip(net.weights(), slopes, moments):  # Adam, with a falling rate
-                g = g * min(1.0, 1.0 / max(norm, 1e-9))
-                m += 0.1 * (g - m)
-                v += 0.01 * (g**2 - v)
-                w -= rate * (1 - 0.9 * step / total) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return net
-
-
-def _window(net: Network, h, before, target, start, end: int):
-    """Run one window forwards and backwards: the last state and classes, and the weights' gradients."""
-    n, kept = h.shape[1], []
-    for row, fresh in zip(target, start):
-        h, before = np.where(fresh[:, None], 0, h).astype(np.float32), np.where(fresh, end, before)
-        new, update, reset, candidate, r = _step(net, h, before)
-        kept.append((h, before, new, update, reset, candidate, r))
-        h, before = new, np.maximum(row, 0)
-    states = np.stack([k[2] for k in kept])
-    error = np.exp(_log_softmax(states @ net.outputs + net.bias))
-    steps, lane = np.indices(target.shape)
-    error[steps, lane, np.maximum(target, 0)] -= 1
-    error *= (target >= 0)[:, :, None] / max(1, int((target >= 0).sum()))
-    flat = error.reshape(-1, error.shape[2])
-    slopes = [np.zeros_like(w) for w in net.weights()]
-    slopes[3], slopes[4] = states.reshape(-1, n).T @ flat, flat.sum(0)
-    down, carried, entered = error @ net.outputs.T, np.zeros_like(h), np.zeros((*target.shape, 3 * n), np.float32)
-    for t in range(len(kept) - 1, -1, -1):
-        old, given, _, update, reset, candidate, r = kept[t]
-        g = down[t] + carried
-        g_candidate = g * update * (1 - candidate**2)
-        g_update = g * (candidate - old) * update * (1 - update)
-        g_reset = g_candidate * r * reset * (1 - reset)
-        into = np.hstack([g_update, g_reset, g_candidate])
-        back = np.hstack([g_update, g_reset, g_candidate * reset])
-        entered[t] = into
-        slopes[1] += old.T @ back
-        slopes[2] += into.sum(0)
-        carried = (g * (1 - update) + back @ net.recurrent.T) * ~start[t][:, None]
-    given = np.concatenate([k[1] for k in kept])
-    slopes[0] = (given == np.arange(len(net.inputs))[:, None]).astype(np.float32) @ entered.reshape(-1, 3 * n)
-    return h, before, slopes
+class Trainer:
+    """Fits a network by truncated backpropagation through time: gradients stop at each window, the state goes on."""
+
+    def __init__(self, net: Network, end: int, rate: float, window: int = 16):
+        self.net, self.end, self.rate, self.window = net, end, rate, window
+        self.kinds, self.step = net.kinds(), 0
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()]
+
+    def learn(self, words: np.ndarray, count: int = 256) -> None:
+        """Learn from whole texts laid end to end, each closed by the word ``end``.
+
+        They are read in up to ``count`` lanes of equal length.
+        """
+        count = max(1, min(count, len(words) // (4 * self.window)))
+        steps = -(-len(words) // count)
+        target = np.full(steps * count, -1, np.int64)
+        target[: len(words)] = words
+        before = np.append(self.end, target[:-1])
+        target, before = target.reshape(count, steps).T, np.maximum(before, 0).reshape(count, steps).T
+        h = np.zeros((count, self.net.recurrent.shape[0]), np.float32)
+        for first in range(0, steps, self.window):
+            h, rows, slopes = self._window(h, before[first : first + self.window], target[first : first + self.window])
+            self._update(rows, slopes)
+
+    def _update(self, rows: np.ndarray, slopes: list[np.ndarray]) -> None:
+        """Adam; of the input words, only those that were read move."""
+        norm = np.sqrt(sum(float(np.vdot(g, g)) for g in slopes))
+        self.step += 1
+        rate = self.rate * np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
+        for i, (w, g, (m, v)) in enumerate(zip(self.net.weights(), slopes, self.moments)):
+            at = rows if i == 0 else slice(None)
+            g = g * np.float32(min(1.0, 1.0 / max(norm, 1e-9)))
+            m[at] = mean = m[at] + np.float32(0.1) * (g - m[at])
+            v[at] = square = v[at] + np.float32(0.01) * (g * g - v[at])
+            w[at] -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
+
+    def _window(self, h: np.ndarray, before: np.ndarray, target: np.ndarray):
+        """Run one window forwards and backwards: the last state, the words read, and the weights' gradients."""
+        net, n, kept, states = self.net, h.shape[1], [], []
+        going = (before != self.end).astype(np.float32)[:, :, None]  # 0 where a text starts
+        for given, on in zip(before, going):
+            old = h * on
+            h, *led = _step(net, old, given)
+            kept.append((old, *led))
+            states.append(h)
+        there = target >= 0
+        slopes = [np.zeros_like(w) for w in net.weights()[1:]]
+        slopes.insert(0, None)
+        down = np.zeros((*target.shape, n), np.float32)
+        down[there] = _predict(net, self.kinds, np.stack(states)[there], target[there], slopes)[1]
+        carried, entered = np.zeros_like(h), np.empty((*target.shape, 3 * n), np.float32)
+        for t in range(len(kept) - 1, -1, -1):
+            old, update, reset, candidate, r = kept[t]
+            g = down[t] + carried
+            g_candidate = g * update * (1 - candidate**2)
+            back = np.hstack([g * (candidate - old) * update * (1 - update), g_candidate * r * reset * (1 - reset), g_candidate])
+            entered[t] = back
+            back[:, 2 * n :] *= reset
+            slopes[1] += old.T @ back
+            carried = (g * (1 - update) + back @ net.recurrent.T) * going[t]
+        entered, given = entered.reshape(-1, 3 * n), before.ravel()
+        order = np.argsort(given.astype(np.int16), kind="stable")
+        rows, at = np.unique(given[order], return_index=True)
+        slopes[0], slopes[2] = np.add.reduceat(entered[order], at, axis=0), entered.sum(0)
+        return h, rows, slopes

@@ -91,6 +91,15 @@ def test_network_beats_word_counts_on_held_out_documents(spark, data_dir):
     assert held["score"].sum() > held["base_score"].sum() + 0.05 * held["n_tokens"].sum()
 
 
+def test_network_learns_from_all_training_documents(spark):
+    # Only one text in twenty has these words, always in this order.
+    rows = [(i, "one two three four five six " * 20 if i % 20 else "sun moon star rain " * 30, True) for i in range(400)]
+    rows += [(1000, "sun moon star rain " * 10, False), (1001, "rain star moon sun " * 10, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    score = {r.doc_id: r.score for r in language_model.score_documents(documents, sample_bytes=1).where("not learn").collect()}
+    assert score[1000] > score[1001] + 5
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").selectExpr("doc_id", "quality as label")
