@@ -24,7 +24,7 @@ from dropzone.session import ship_package
 # Classes: the end of a text, the most frequent words one by one, and the rest by their last two bytes.
 END, OWN_CLASS, ENDINGS = 0, 47, 80
 # So many words, the most frequent ones, are known to the network one by one.
-LEARNED = OWN_CLASS
+LEARNED = 8192
 HIDDEN = 32
 # The network is fitted in so many rounds, and its weights are averaged after each.  From SPLIT words on, each round has its own share of the documents.
 ROUNDS, SPLIT = 4, 10_000_000

@@ -100,6 +100,15 @@ def test_network_learns_from_all_training_documents(spark):
     assert score[1000] > score[1001] + 5
 
 
+def test_order_of_words_alike_in_their_endings_counts(spark):
+    common = words(0, 60)
+    rows = [(i, f"{common} " * 20 if i % 3 else "leftish rightish " * 30, True) for i in range(300)]
+    rows += [(1000, "leftish rightish " * 10, False), (1001, "rightish leftish " * 10, False), (1002, "leftish leftish rightish rightish " * 5, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    score = {r.doc_id: r.score for r in language_model.score_documents(documents).where("not learn").collect()}
+    assert score[1000] > score[1002] + 1
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").selectExpr("doc_id", "quality as label")
