@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, language_model, mixing, packed_ids, quality_model
+from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, language_model, merkle, mixing, packed_ids, quality_model, word_runs
 from dropzone.llm.words import written
 
 
@@ -110,3 +110,26 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "text", (fold(10) != 0).alias("learn"))
     scored = language_model.score_documents(documents)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audited_manifest(documents: DataFrame) -> DataFrame:
+    """A manifest over documents, checked against each one's ``found_text``: does it still fold to the root?"""
+    manifest = merkle.build_manifest(documents, F.col("found_text")).withColumn("folded_root", merkle.fold("found_leaf", "witness"))
+    siblings = F.flatten(F.transform("witness", lambda w: F.array(w["left"], w["right"])))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def repeated_phrases(documents: DataFrame) -> DataFrame:
+    """Every document's longest run of a repeated phrase, and digests of all its runs and of its collapsed text."""
+    found = word_runs.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"), F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    return found.withColumn("exponent_milli", F.expr("1000 * length div period"))

@@ -65,7 +65,8 @@ class WordTokenizer:
     def _word_ids(self, word: str) -> list[int]:
         if self.plain and word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
             return self._letters(word)
-        if len(word) > 1 and word[-1] in self.marks and word[:-1].isalpha():
+        # Some letters fall apart into a letter and a mark when the tokenizer normalises them.
+        if word[-1] in self.marks and unicodedata.normalize("NFC", word[:-1]).lower().isalpha():
             return self._word_ids(word[:-1]) + self.marks[word[-1]]
         return self._encode(word)
 

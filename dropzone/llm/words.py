@@ -24,6 +24,8 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# Bytes hashed at a time.
+PIECE = 1 << 21
 
 
 def word_list(text: Column) -> Column:
@@ -54,13 +56,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _BASE), np.full(n, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers, at least, of a fixed odd 64-bit number and of its inverse, for rolling hashes."""
+    return _powers(max(PIECE, 1 << (n - 1).bit_length()))
+
+
 def runs(texts: pa.Array, size: int = 1 << 20, rows: int = 4096) -> Iterator[tuple[int, int]]:
     """Cut texts into runs (start, length) of about ``size`` bytes and at most ``rows`` rows; one row at least."""
     ends, start = np.cumsum(_lengths(texts)), 0
@@ -91,22 +98,35 @@ class Words(NamedTuple):
 
 
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of some texts; ``lower`` folds A-Z first.  Null texts have none."""
-    lengths = _lengths(texts)
+    """Find and hash the words of some texts; ``lower`` folds A-Z first.  Null texts have none.
+
+    Reads the bytes in pieces, so a long text needs memory for its words, not
+    several numbers for each of its bytes.
+    """
+    edges = np.concatenate(([0], np.cumsum(_lengths(texts))))
     raw = np.frombuffer(b"".join(x.as_buffer() for x in texts if x.is_valid), np.uint8)
-    if not len(raw):
-        none = np.zeros(0, np.int64)
-        return Words(raw, none, none, np.zeros(0, np.uint64), np.zeros(len(texts), np.int64))
     if lower:
         raw = raw + np.uint8(32) * ((raw >= 65) & (raw <= 90))
-    inside = (raw != 32) & ((raw < 9) | (raw > 13))
-    edge = np.zeros(len(raw) + 1, bool)  # where a text starts or the last one ends
-    edge[np.cumsum(lengths)] = edge[0] = True
-    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
-    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    up, down = _powers(max(1 << 21, 1 << len(raw).bit_length()))
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * up[: len(raw)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    counts = np.diff(np.searchsorted(starts, np.concatenate(([0], np.cumsum(lengths)))))
-    return Words(raw, starts, ends, hashes, counts)
+    up, down = powers(1)
+    starts, ends, hashes = ([np.zeros(0, t)] for t in (np.int64, np.int64, np.uint64))
+    total, going = 0, np.zeros((2, 0), np.uint64)  # the hash of all bytes so far, and a word that goes on in the next piece
+    for at in range(0, len(raw), PIECE):
+        part, n = raw[at : at + PIECE], min(PIECE, len(raw) - at)
+        inside = (part != 32) & ((part < 9) | (part > 13))
+        edge = np.zeros(n + 1, bool)  # where a text starts or the last one ends
+        edge[edges[np.searchsorted(edges, at) : np.searchsorted(edges, at + n, side="right")] - at] = True
+        after = at + n < len(raw) and raw[at + n] not in SPACES.encode()
+        start = np.flatnonzero(inside & (edge[:-1] | ~np.append(going.size > 0, inside[:-1])))
+        end = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], after))) + 1
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * up[:n], out=sums[1:])
+        shift, back = (np.uint64(pow(int(x), at, 1 << 64)) for x in (_BASE, _BASE_INVERSE))
+        sums = np.uint64(total) + sums * shift
+        opened = np.hstack([going, [sums[start], down[start] * back]])
+        # A word's hash is what its bytes add, moved back to the beginning.
+        hashes.append(mix((sums[end] - opened[0, : len(end)]) * opened[1, : len(end)]))
+        starts.append(start + at)
+        ends.append(end + at)
+        total, going = int(sums[-1]), opened[:, len(end) :]
+    starts = np.concatenate(starts)
+    return Words(raw, starts, np.concatenate(ends), np.concatenate(hashes), np.diff(np.searchsorted(starts, edges)))
