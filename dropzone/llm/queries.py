@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, language_model, merkle, mixing, packed_ids, quality_model, word_runs
+from dropzone.llm import bin_packing, chat, graph_search, host_rules, jaccard_join, language_id, language_model, merkle, mixing, packed_ids, quality_model, repeated_passages, word_runs
 from dropzone.llm.words import written
 
 
@@ -112,6 +112,12 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur more than once."""
+    found = repeated_passages.remove_repeated_passages(table(spark, tables_dir, "documents"), 400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def audited_manifest(documents: DataFrame) -> DataFrame:
     """A manifest over documents, checked against each one's ``found_text``: does it still fold to the root?"""
     manifest = merkle.build_manifest(documents, F.col("found_text")).withColumn("folded_root", merkle.fold("found_leaf", "witness"))
