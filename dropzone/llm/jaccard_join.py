@@ -21,10 +21,10 @@ from dropzone.llm.words import find_words, mix, runs, written
 from dropzone.session import ship_package
 
 SHINGLE = 5
-# Shingles kept of each text for splitting, texts a bucket may hold unsplit, and splits at most.
-SAMPLE, SMALL, SPLITS = 40, 64, 6
-# Texts compared with each other at a time in a larger bucket.
-BLOCK = 1024
+# Shingles kept of each text for splitting, texts a bucket may hold unsplit, splits at most, and shingles on which a text goes on in each.
+SAMPLE, SMALL, SPLITS, PICKS = 40, 64, 6, 3
+# Texts compared with each other at a time in a larger bucket, and shingles that they may hold together.
+BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -64,30 +64,36 @@ def text_key() -> Column:
 
 def _buckets(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Which texts (key) to compare in which bucket."""
-    # Two texts at the threshold share at least that part of their choices, a Poisson number.
-    choices = math.log(1 / (1 - recall)) / threshold
+    # Two texts at the threshold share at least that part of their choices, a Poisson number.  A split may part them.
+    choices = math.log(1 / (1 - recall)) / threshold / (1 - math.exp(-threshold * PICKS))
     full = float(2**63)
     first = F.filter("sample", lambda s: s < F.lit(full * choices) / F.col("size"))
-    rows = written(texts.where("size > 0").select("key", F.explode(first).alias("bucket")), "buckets")
+    rows = texts.where("size > 0").select("key", "size", F.explode(first).alias("bucket"))
+    rows = written(rows.withColumn("path", F.array("bucket")), "buckets")
     done = None
     for split in range(SPLITS + 1):
         counts = written(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "counts")
-        small = rows.join(counts.where(F.lit(split == SPLITS) | (F.col("n") <= SMALL)), "bucket").select("key", "bucket", "n")
+        small = rows.join(counts.where(F.lit(split == SPLITS) | (F.col("n") <= SMALL)), "bucket").select("key", "bucket", "size")
         done = small if done is None else done.unionByName(small)
         large = counts.where(F.col("n") > SMALL)
         if split == SPLITS or large.isEmpty():
             return done
-        # About three further shingles for each text and bucket.
-        luck = lambda s: F.pmod(F.xxhash64("bucket", s), F.lit(1 << 40)) * F.least("size", F.lit(SAMPLE)) < 3 * (1 << 40)
-        members = rows.join(large, "bucket").join(texts.select("key", "size", "sample"), "key")
-        chosen = members.select("key", "bucket", "n", F.explode(F.filter("sample", luck)).alias("s"))
-        chosen = written(chosen.select("key", "bucket", "n", F.xxhash64("bucket", "s").alias("next")), "buckets")
-        # How likely two texts of the bucket share a shingle: near copies can't be split further.
-        shared = chosen.groupBy("bucket", "next").agg(F.count(F.lit(1)).alias("c"))
-        alike = shared.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("met")).join(large, "bucket")
-        alike = written(alike.select("bucket", "n", (F.col("met") > 0.4 * F.col("n")).alias("dense")), "alike")
-        done = done.unionByName(rows.join(alike.where("dense"), "bucket").select("key", "bucket", "n"))
-        rows = written(chosen.join(alike.where("not dense").select("bucket"), "bucket").select("key", F.col("next").alias("bucket")), "buckets")
+
+        def beyond_path(buckets: DataFrame, rows: DataFrame = rows) -> DataFrame:
+            """The texts of some buckets, with the shingles that did not lead there."""
+            found = rows.join(buckets, "bucket").join(texts.select("key", "sample"), "key")
+            return found.withColumn("rest", F.array_except("sample", "path"))
+
+        # Near copies can't be split further.  They share the least of their other shingles, under an order of the bucket's own.
+        least = F.array_min(F.transform("rest", lambda s: F.xxhash64("bucket", s)))
+        shared = beyond_path(large).groupBy("bucket", least.alias("least")).agg(F.count(F.lit(1)).alias("c"))
+        alike = shared.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.sum("c")).alias("met"))
+        alike = written(alike.select("bucket", (F.col("met") > 0.4).alias("dense")), "alike")
+        done = done.unionByName(rows.join(alike.where("dense"), "bucket").select("key", "bucket", "size"))
+        luck = lambda s: F.pmod(F.xxhash64(s, "bucket"), F.lit(1 << 40)) * F.least("size", F.lit(SAMPLE)) < PICKS * (1 << 40)
+        chosen = beyond_path(alike.where("not dense").select("bucket"))
+        chosen = chosen.select("key", "size", "bucket", "path", F.explode(F.filter("rest", luck)).alias("s"))
+        rows = written(chosen.select("key", "size", F.xxhash64("bucket", "s").alias("bucket"), F.array_append("path", F.col("s")).alias("path")), "buckets")
     return done
 
 
@@ -98,8 +104,9 @@ def _links(groups: DataFrame, threshold: float) -> DataFrame:
         n, bucket = len(rows["key"]), rows["bucket"][0]
         sets = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
         size = np.array([len(s) for s in sets])
-        common = _products(np.repeat(np.arange(n), size), np.concatenate(sets), n).astype(float)
-        like = common * (1 + threshold) >= threshold * (size[:, None] + size) - 1e-6
+        common, like = _products(np.repeat(np.arange(n), size), np.concatenate(sets), n), np.empty((n, n), bool)
+        for i in range(n):
+            like[i] = common[i].astype(float) * (1 + threshold) >= threshold * (size[i] + size) - 1e-6
         np.fill_diagonal(like, False)
         side = np.array(rows["side"])
         if side.min() != side.max():  # two blocks of a large bucket: each is compared within itself elsewhere
@@ -110,11 +117,12 @@ def _links(groups: DataFrame, threshold: float) -> DataFrame:
         earlier = [[b for b in x if b < bucket] for x in rows["buckets"]]
         met = np.concatenate([np.array(x, np.int64) for x in earlier])
         new = like & (_products(np.repeat(np.arange(n), [len(x) for x in earlier]), met, n) == 0) if len(met) else like
-        links = new @ np.array(rows["copies"], np.int64)
-        root, before = np.arange(n), None
+        copies = np.array(rows["copies"], np.int64)
+        links = [copies[others].sum() for others in new]
+        root, before = np.arange(n, dtype=np.int32), None
         while before is None or (root != before).any():
             before = root
-            root = np.minimum(root, np.where(like, root, n).min(1))
+            root = np.minimum(root, np.where(like, root, np.int32(n)).min(1))
         return [(rows["key"][i], rows["key"][root[i]], int(links[i])) for i in np.flatnonzero(like.any(1))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +171,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     over links), ``n_links`` (other documents linked to it directly, copies
     included) and ``first`` (true for the document, or its repeated rows,
     that stands for its class).  ``recall`` is the least chance to find a link
-    at the threshold; closer pairs are missed less often.
+    at the threshold, through one split of a bucket; closer pairs are missed
+    less often.
 
     Texts without words link to nothing.  Repeated rows are copies of each
     other.  Null ids come last when a class is named.
@@ -179,8 +188,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
 
     buckets = written(_buckets(texts, threshold, recall), "buckets")
     # Buckets that hold the same texts are compared once.
-    same = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", "key")).alias("y"))
-    buckets = written(buckets.join(same.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket"), "buckets")
+    same = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", "key")).alias("y"), F.sum("size").alias("shingles"))
+    same = same.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket"), F.first("shingles").alias("shingles"))
+    buckets = written(buckets.join(same.select("bucket", "n", "shingles"), "bucket"), "buckets")
     of_text = buckets.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     wanted = written(of_text.join(texts.select("key", "doc", "copies"), "key"), "wanted")
 
@@ -189,7 +199,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float
     sets = one_each.select("key", "copies", "buckets", F.arrow_udf(_whole, "binary")("text").alias("shingles"))
 
     # A large bucket is cut into blocks, and each two of them form a group.
-    blocks = F.ceil(F.col("n") / BLOCK)
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("key"), blocks)
     members = buckets.select("key", "bucket", blocks.alias("blocks"), own.alias("side"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

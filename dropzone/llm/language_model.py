@@ -8,6 +8,7 @@ counts.  Both the network and the counts learn from all training documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
@@ -22,18 +23,20 @@ from dropzone.llm.words import Words, find_words, mix, runs, written
 from dropzone.session import ship_package
 
 # Classes: the end of a text, the most frequent words one by one, and the rest by their last two bytes.
-END, OWN_CLASS, ENDINGS = 0, 47, 80
+END, OWN_CLASS, ENDINGS = 0, 31, 48
 # So many words, the most frequent ones, are known to the network one by one.
 LEARNED = 8192
-HIDDEN = 32
-# The network is fitted in so many rounds, and its weights are averaged after each.  From SPLIT words on, each round has its own share of the documents.
-ROUNDS, SPLIT = 4, 10_000_000
-# Texts of fewer words in all are read several times in each round, at most so often.
-FEW, AGAIN = 1_000_000, 20
+# Frequent words in one class at most.
+CLASS = 128
+HIDDEN = 16
+# The network is fitted in so many rounds, each with its own share of the documents, and its weights are averaged after each.
+ROUNDS = 4
+# Bytes of text for each task that counts or scores, and for each that fits the network, at least.
+TASK, FITTING_TASK = 12_000_000, 48_000_000
 # Frequent words are counted in place, in a table of so many slots; others are shuffled.
 SLOTS = 1 << 19
 # Words of one task that the network reads together.
-TOGETHER = 3_000_000
+TOGETHER = 6_000_000
 _END_KEY = 1  # stands for the end of a text among word hashes
 
 
@@ -61,16 +64,20 @@ def _likely_frequent(texts: pa.Array) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """The network's words, class by class: END, frequent words alone, then each ending's rare words as one and its frequent words."""
+    """The network's words, class by class: END, frequent words alone, then each ending's rare words as one and its frequent words.
+
+    Endings of many frequent words have several classes, so that none is large.
+    """
 
     hashes: np.ndarray  # of the frequent words, sorted
     ids: np.ndarray  # of the same words
+    rare: np.ndarray  # the id that stands for each ending's rare words
     first: np.ndarray  # of each class, and past the last one
     counts: np.ndarray  # of each id in the training documents
     room: np.ndarray  # log10 of each id's smoothed count
 
     def encode(self, words: Words) -> np.ndarray:
-        out = self.first[_endings(words) - ENDINGS - 1]
+        out = self.rare[_endings(words)]
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
             out = np.where(self.hashes[at] == words.hashes, self.ids[at], out)
@@ -82,25 +89,26 @@ def _vocabulary(words: np.ndarray, counts: np.ndarray, endings: np.ndarray, ends
     own = min(OWN_CLASS, len(words))
     order = np.append(np.arange(own), own + np.argsort(endings[own:], kind="stable"))
     words, counts, endings = words[order], counts[order], endings[order]
-    sizes = 1 + np.bincount(endings[own:], minlength=ENDINGS)
-    first = np.append(np.arange(own + 1), own + 1 + np.append(0, np.cumsum(sizes)))
+    before = np.searchsorted(endings[own:], np.arange(ENDINGS + 1))
+    rare = 1 + own + before[:-1] + np.arange(ENDINGS)  # an ending begins with its rare words
     ids = np.arange(1, len(words) + 1)
-    ids[own:] += endings[own:] + 1  # a class begins with its rare words
-    rare, kinds = sums - np.bincount(endings, counts, ENDINGS), distinct - np.bincount(endings, minlength=ENDINGS)
-    total, room = np.zeros(first[-1]), np.zeros(first[-1])
-    total[END], total[ids], total[first[own + 1 : -1]] = ends, counts, rare
-    room[:] = np.log10(total + 0.1)
-    room[first[own + 1 : -1]] = np.log10(rare + 0.1 * (kinds + 1))
+    ids[own:] += endings[own:] + 1
+    nth = np.arange(len(words) - own) - before[endings[own:]]
+    further = ids[own:][(nth > 0) & (nth % CLASS == 0)]
+    first = np.concatenate((np.arange(own + 1), np.sort(np.append(rare, further)), [1 + len(words) + ENDINGS]))
+    others, kinds = sums - np.bincount(endings, counts, ENDINGS), distinct - np.bincount(endings, minlength=ENDINGS)
+    total = np.zeros(first[-1])
+    total[END], total[ids], total[rare] = ends, counts, others
+    room = np.log10(total + 0.1)
+    room[rare] = np.log10(others + 0.1 * (kinds + 1))
     by_hash = np.argsort(words)
-    return Vocabulary(words[by_hash], ids[by_hash], first, total, room)
+    return Vocabulary(words[by_hash], ids[by_hash], rare, first, total, room)
 
 
 def _fit(documents: DataFrame, vocabulary: Vocabulary) -> Network:
-    """Fit the network to all documents: in each round every task goes on from the same weights with its own texts."""
+    """Fit the network to all documents, each read once: in each round every task goes on from the same weights with its own texts."""
     context = documents.sparkSession.sparkContext
     net = new_network(vocabulary.first, HIDDEN, vocabulary.counts)
-    total = vocabulary.counts.sum()
-    parts, times = ROUNDS if total >= SPLIT else 1, int(np.clip(FEW // max(total, 1), 1, AGAIN))
     for k in range(ROUNDS):
         shared = context.broadcast((vocabulary, net))
 
@@ -113,8 +121,7 @@ def _fit(documents: DataFrame, vocabulary: Vocabulary) -> Network:
             def flush() -> None:
                 words = np.concatenate(held)
                 seen[:] += np.bincount(words, minlength=len(seen))
-                for _ in range(times):
-                    trainer.learn(words)
+                trainer.learn(words)
 
             for batch in batches:
                 for start, n in runs(batch.column("text")):
@@ -138,7 +145,7 @@ def _fit(documents: DataFrame, vocabulary: Vocabulary) -> Network:
             change[inputs:] *= seen.sum()
             return sums[0] + seen, sums[1] + change
 
-        share = documents.where(F.pmod("key", F.lit(parts)) == k % parts).select("text")
+        share = documents.where(F.pmod("key", F.lit(ROUNDS)) == k).select("text")
         changes = share.mapInArrow(learn, "seen binary, change binary").rdd
         seen, change = changes.treeAggregate((0, 0), add, lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=3)
         if np.any(seen):
@@ -170,7 +177,10 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
     documents = documents.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")
     ).withColumn("key", F.xxhash64("text", "doc_id"))
-    size = documents.where("learn").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bytes_of = F.octet_length("text")
+    size, everything = (x or 0 for x in documents.agg(F.sum(F.when(F.col("learn"), bytes_of)), F.sum(bytes_of)).first())
+    # Every task hands on a table of words or weights, so small partitions share one.
+    documents = documents.coalesce(math.ceil(everything / TASK) or 1)
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     sample = documents.where("learn").where(luck < sample_bytes / max(size, 1)).select("text").limit(sample_bytes // 100).toArrow()
     keys = _likely_frequent(pa.chunked_array(sample["text"]).combine_chunks() if len(sample) else pa.array([], pa.string()))
@@ -218,7 +228,7 @@ def score_documents(documents: DataFrame, sample_bytes: int = 8_000_000) -> Data
     top = [top[c].to_numpy() for c in ("word", "c", "class")]
     sums, kinds = (np.array([by_class.get(k, (0, 0))[i] for k in range(ENDINGS)]) for i in (0, 1))
     vocabulary = _vocabulary(top[0].astype(np.uint64), top[1], top[2].astype(np.int64), seen.get(_END_KEY, 0), sums, kinds)
-    tables = spark.sparkContext.broadcast((counts, vocabulary, _fit(documents.where("learn"), vocabulary)))
+    tables = spark.sparkContext.broadcast((counts, vocabulary, _fit(documents.where("learn").coalesce(math.ceil(size / FITTING_TASK) or 1), vocabulary)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the network and the frequent words say of each text."""

@@ -13,6 +13,10 @@ from dataclasses import dataclass, fields
 import numpy as np
 
 
+# States whose next word is predicted together; their probabilities fit in a core's cache.
+ROWS = 1024
+
+
 @dataclass
 class Network:
     """Weights: input word -> gates, state -> gates, gate bias, state -> classes, class bias, state -> words, word bias.
@@ -70,14 +74,24 @@ def _step(net: Network, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, .
     return h + update * (candidate - h), update, reset, candidate, r[:, 2 * n :]
 
 
-def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's probabilities, in place of ``x``, and the log-probability of its wanted column."""
-    x -= x.max(1, keepdims=True)
-    picked = x[np.arange(len(x)), wanted]
+def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray, total: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each state's wanted column.
+
+    With ``total``, the number of rows in the whole loss, the second result is
+    the loss's gradient.
+    """
+    x = states @ weights
+    x += bias
+    if np.abs(weights).sum(0).max() + np.abs(bias).max() > 80:  # states lie between -1 and 1; below that, nothing overflows
+        x -= x.max(1, keepdims=True)
+    at = np.arange(len(x)) * x.shape[1] + wanted
+    picked = x.ravel()[at]
     np.exp(x, out=x)
-    total = x.sum(1, keepdims=True)
-    x /= total
-    return x, picked - np.log(total[:, 0])
+    sums = x @ np.ones(x.shape[1], np.float32)
+    if total:
+        x *= (np.float32(1 / total) / sums)[:, None]
+        x.reshape(-1)[at] -= np.float32(1 / total)
+    return picked - np.log(sums), x
 
 
 def _predict(net: Network, kinds: np.ndarray, states: np.ndarray, wanted: np.ndarray, slopes: list[np.ndarray] | None = None):
@@ -86,25 +100,29 @@ def _predict(net: Network, kinds: np.ndarray, states: np.ndarray, wanted: np.nda
     With ``slopes``, the gradients of the mean loss are put there for the
     output weights, and those for the states are returned too.
     """
-    kind, down = kinds[wanted], None
-    p, scores = _softmax(states @ net.outputs + net.bias, kind)
-    if slopes:
-        p[np.arange(len(p)), kind] -= 1
-        p *= np.float32(1 / len(p))
-        slopes[3], slopes[4], down = states.T @ p, p.sum(0), p @ net.outputs.T
-    order = np.argsort(kind.astype(np.int16), kind="stable")
-    edges = np.searchsorted(kind[order], np.arange(len(net.first)))
-    for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(net.first) > 1)):
-        rows, own = order[edges[k] : edges[k + 1]], slice(net.first[k], net.first[k + 1])
-        some, at = states[rows], wanted[rows] - net.first[k]
-        p, inner = _softmax(some @ net.words[own].T + net.word_bias[own], at)
+    # Words of one class lie side by side, so each class is a slice.
+    order = np.argsort(wanted.astype(np.int16), kind="stable")
+    states, wanted = states[order], wanted[order]
+    kind, scores, total = kinds[wanted], np.empty(len(wanted), np.float32), len(wanted) if slopes else 0
+    down = np.empty_like(states)
+    for start in range(0, len(states), ROWS):
+        rows = slice(start, start + ROWS)
+        scores[rows], x = _softmax(states[rows], net.outputs, net.bias, kind[rows], total)
+        if slopes:
+            slopes[3] += states[rows].T @ x
+            slopes[4] += x.sum(0)
+            np.matmul(x, net.outputs.T, out=down[rows])
+    edges = np.searchsorted(kind, np.arange(len(net.first)))
+    for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(net.first) > 1)).tolist():
+        rows, own = slice(edges[k], edges[k + 1]), slice(net.first[k], net.first[k + 1])
+        inner, x = _softmax(states[rows], net.words[own].T, net.word_bias[own], wanted[rows] - net.first[k], total)
         scores[rows] += inner
         if slopes:
-            p[np.arange(len(p)), at] -= 1
-            p *= np.float32(1 / len(states))
-            slopes[5][own], slopes[6][own] = p.T @ some, p.sum(0)
-            down[rows] += p @ net.words[own]
-    return scores, down
+            slopes[5][own], slopes[6][own] = x.T @ states[rows], x.sum(0)
+            down[rows] += x @ net.words[own]
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return scores[back], down[back] if slopes else None
 
 
 def lanes(sequences: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
@@ -127,7 +145,7 @@ def lanes(sequences: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.n
     return target, start, place
 
 
-def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 512, window: int = 16) -> np.ndarray:
+def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, count: int = 512) -> np.ndarray:
     """The natural log-likelihood of each whole sequence of words.
 
     Each starts from an empty state after the word ``end``.  The state is
@@ -136,7 +154,7 @@ def log_likelihoods(net: Network, sequences: Sequence[np.ndarray], end: int, cou
     longest, total = max(map(len, sequences)), sum(map(len, sequences))
     target, start, place = lanes(sequences, min(count, max(32, total // longest)))
     h, kinds = np.zeros((target.shape[1], net.recurrent.shape[0]), np.float32), net.kinds()
-    before, scores = np.full(target.shape[1], end), np.zeros(target.shape)
+    before, scores, window = np.full(target.shape[1], end), np.zeros(target.shape), max(16, 16 * ROWS // target.shape[1])
     for first in range(0, len(target), window):
         part, states = target[first : first + window], []
         live = np.flatnonzero((part >= 0).any(0))  # lanes that are done drop out
@@ -162,12 +180,13 @@ class Trainer:
         self.kinds, self.step = net.kinds(), 0
         self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.weights()]
 
-    def learn(self, words: np.ndarray, count: int = 256) -> None:
+    def learn(self, words: np.ndarray, count: int = 1024, updates: int = 100) -> None:
         """Learn from whole texts laid end to end, each closed by the word ``end``.
 
-        They are read in up to ``count`` lanes of equal length.
+        They are read in up to ``count`` lanes of equal length, and in fewer
+        where that would leave less than so many ``updates``.
         """
-        count = max(1, min(count, len(words) // (4 * self.window)))
+        count = max(1, min(count, len(words) // (updates * self.window)))
         steps = -(-len(words) // count)
         target = np.full(steps * count, -1, np.int64)
         target[: len(words)] = words
