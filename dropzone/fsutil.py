@@ -9,12 +9,13 @@ schemes go through :mod:`pyarrow.fs`.
 
 from __future__ import annotations
 
+import errno
+import hashlib
 import os
 import posixpath
 import re
 import shutil
 import stat
-import uuid
 from dataclasses import dataclass
 
 _SCHEME = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*):(//[^/]*)?(.*)$")
@@ -187,6 +188,16 @@ def error_text(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}"
 
 
+def part_name(path: str) -> str:
+    """Where the copy of a file grows: a short hidden name beside it.
+
+    It is the same for every attempt, so one that was killed leaves nothing
+    that the next does not overwrite and rename.
+    """
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{hashlib.sha256(name.encode('utf-8', 'surrogateescape')).hexdigest()[:24]}.part"
+
+
 class Mover:
     """Moves single files for the mover tasks, remembering which folders are links.
 
@@ -195,8 +206,9 @@ class Mover:
     followed out of the tree.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, copies: bool = False):
         self.root = locate(root)
+        self.copies = copies  # never rename: source and target are stores of their own
         self._link_cache: dict[str, bool] = {}
 
     def _is_link(self, p: str) -> bool:
@@ -246,19 +258,22 @@ class Mover:
         replaced = os.path.lexists(dst)
         try:
             os.makedirs(os.path.dirname(dst), exist_ok=True)
-            try:
-                os.replace(src, dst)
-            except OSError as exc:
-                if exc.errno != 18:  # EXDEV: another file system, so copy then delete
-                    raise
-                tmp = f"{dst}.{uuid.uuid4().hex}.part"
-                shutil.copyfile(src, tmp)
-                shutil.copystat(src, tmp)
-                if os.path.getsize(tmp) != st.st_size:
-                    os.unlink(tmp)
-                    return "failed", f"target has a different size after copy; source kept: '{src}'", replaced
-                os.replace(tmp, dst)
-                os.unlink(src)
+            if not self.copies:
+                try:
+                    os.replace(src, dst)
+                    return "moved", None, replaced
+                except OSError as exc:
+                    if exc.errno != errno.EXDEV:
+                        raise
+            # Between stores a move is a copy and a delete.  The target gets its name once all bytes are there.
+            part = part_name(dst)
+            shutil.copyfile(src, part)
+            shutil.copystat(src, part)
+            if os.path.getsize(part) != st.st_size:
+                os.unlink(part)
+                return "failed", f"target has a different size after copy; source kept: '{src}'", replaced
+            os.replace(part, dst)
+            os.unlink(src)
         except OSError as exc:
             return "failed", error_text(exc), replaced
         return "moved", None, replaced
@@ -283,7 +298,7 @@ class Mover:
                 source.move(src, dst)
                 return "moved", None, replaced
             # The target gets its name once all bytes are there; only then does the source go.
-            part = f"{dst}.{uuid.uuid4().hex}.part"
+            part = part_name(dst)
             pafs.copy_files(src, part, source_filesystem=source, destination_filesystem=target)
             if target.get_file_info(part).size != info.size:
                 target.delete_file(part)

@@ -107,7 +107,7 @@ def _with_presence(rows: DataFrame, path_column: str, name: str) -> DataFrame:
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(name, T.BooleanType())]))
 
 
-def _mover(failures=None):
+def _mover(failures=None, copies=False):
     def move_one(movers, row):
         path, rel, size, target = row
         root = path[: len(path) - len(rel) - 1] if rel and path.endswith("/" + rel) else None
@@ -115,7 +115,7 @@ def _mover(failures=None):
             return schemas.FAILED, f"refused: '{path}' is not below its source folder", None
         mover = movers.get(root)
         if mover is None:
-            mover = movers[root] = fsutil.Mover(root)
+            mover = movers[root] = fsutil.Mover(root, copies)
         if mover.through_link(rel):
             return schemas.FAILED, f"refused: '{fsutil.local_path(path) or path}' passes through a symbolic link", None
         return mover.move(path, target, size)
@@ -132,7 +132,7 @@ def _mover(failures=None):
                 if status == schemas.ALREADY_MOVED and cols["waiting"][i]:
                     status = schemas.MOVED  # by an earlier attempt of this very task
                 if status != schemas.FAILED:
-                    replaced = bool(replaced or cols["replaces"][i])
+                    replaced = bool(cols["replaces"][i])  # what an earlier attempt left there does not count
                 if status == schemas.FAILED and failures is not None:
                     failures.add(1)
                 out["run_id"].append(cols["run_id"][i])
@@ -151,13 +151,17 @@ def _mover(failures=None):
 
 
 def move_files(
-    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise"
+    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise", copies: bool = False
 ) -> DataFrame:
     """Move every file of ``moves`` (``path, rel_path, size_bytes, modified_at,
     target_path``) and return the run's receipts as read back from storage.
 
     ``on_error="raise"`` records failed receipts and then raises
     :class:`MoveError`; ``on_error="record"`` only records them.
+
+    Where source and target are stores of their own, each file is copied in
+    full under a hidden name, renamed, and only then deleted from the source.
+    ``copies=True`` does so even if a rename between them seems to work.
     """
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
@@ -176,7 +180,7 @@ def move_files(
     tasks = max(1, math.ceil(saved.count() / FILES_PER_MOVE_TASK))
     spread = saved.repartition(tasks, "rel_path") if tasks > 1 else saved.coalesce(1)
     failures = spark.sparkContext.accumulator(0)
-    receipts = spread.mapInArrow(_mover(failures), schemas.MOVER_RECEIPTS)
+    receipts = spread.mapInArrow(_mover(failures, copies), schemas.MOVER_RECEIPTS)
     write_run(receipts, receipts_folder(state_dir), run_id)
     if scratch:
         fsutil.remove_own_folder(scratch)

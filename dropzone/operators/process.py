@@ -9,6 +9,7 @@ never single rows, cross the JVM/Python boundary.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -45,3 +46,22 @@ def count_line_feeds(batches):
             [batch.column("rel_path"), pc.fill_null(counts.cast(pa.int64()), 0)],
             names=["rel_path", "n_newlines"],
         )
+
+
+FILE_DIGESTS = T.StructType(
+    [
+        T.StructField("rel_path", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("content_md5", T.StringType()),
+    ]
+)
+
+
+def digest_files(batches):
+    """A processing function: the MD5 of each file's bytes, beside its size and receipt status."""
+    for batch in batches:
+        digests = [hashlib.md5(content.as_buffer()).hexdigest() for content in batch.column("content")]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in FILE_DIGESTS.names[:-1]), pa.array(digests, pa.string())], names=FILE_DIGESTS.names
+        )

@@ -67,6 +67,7 @@ def run_moves(
     order_by: Sequence[str] = ("rel_path",),
     on_error: str = "raise",
     condition: Column | None = None,
+    copies: bool = False,
 ) -> DataFrame | None:
     """Move the files of one run and return its receipts, or None when the
     gate finds nothing (then nothing is written).
@@ -77,13 +78,13 @@ def run_moves(
     check_locations(source, target, state_dir)
     moves = saved_moves(spark, state_dir, run_id)
     if moves is not None:
-        return move_files(moves, state_dir, run_id, on_error)
-    files, _, listing = list_tree_in(spark, source, all_files)
+        return move_files(moves, state_dir, run_id, on_error, copies)
+    files, found, listing = list_tree_in(spark, source, all_files)
     try:
-        if not has_data(files, condition):
+        if not found or condition is not None and not has_data(files, condition):
             return None
         files = files if condition is None else files.where(condition)
-        return move_files(_planned(files, target, limit, order_by), state_dir, run_id, on_error)
+        return move_files(_planned(files, target, limit, order_by), state_dir, run_id, on_error, copies)
     finally:
         # Once the move list is saved under state_dir the listing is not read again.
         fsutil.remove_own_folder(listing)
@@ -101,6 +102,7 @@ def ingest(
     process: Process | None = None,
     on_error: str = "raise",
     condition: Column | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Run one intake and return the moved files with their content.
 
@@ -113,9 +115,10 @@ def ingest(
 
     ``condition`` takes only the listed files for which it is true (of
     ``path``, ``rel_path``, ``size_bytes`` and ``modified_at``), before any
-    ``limit``; the others stay where they are.
+    ``limit``; the others stay where they are.  ``copies`` is for separate
+    stores, see ``move_files``.
     """
-    receipts = run_moves(spark, source, target, state_dir, run_id, limit, all_files, order_by, on_error, condition)
+    receipts = run_moves(spark, source, target, state_dir, run_id, limit, all_files, order_by, on_error, condition, copies)
     if receipts is None:
         content = spark.createDataFrame([], CONTENT)
     else:

@@ -18,7 +18,7 @@ from dropzone.operators.gate import has_data as gate
 from dropzone.operators.process import LINE_FEED_COUNTS, count_line_feeds, process_files as apply_fn
 from dropzone.operators.receipts import status_rank, write_receipts as persist_receipts
 from dropzone.operators.upsert import read_keyed, upsert
-from dropzone.plans import inventory, polls, runs
+from dropzone.plans import deliveries, inventory, polls, runs
 from dropzone.session import scratch_dir
 from dropzone.sources.tables import ARCHIVE_ROOT, INBOX_ROOT, read_table, tree
 
@@ -320,3 +320,15 @@ def run_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that a finished batch run left waiting without a receipt."""
     return runs.receipt_gaps(read_table(spark, tables_dir, "intake_runs"), _receipts(spark, tables_dir), _log(spark, tables_dir))
+
+
+def intake_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long moved files had waited in the inbox, per producer folder."""
+    return deliveries.wait_times(_log(spark, tables_dir), _receipts(spark, tables_dir))
+
+
+def trace_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every file ever delivered to the inbox."""
+    archive = read_table(spark, tables_dir, "archive_files").select("path")
+    results = read_table(spark, tables_dir, "task_results")
+    return deliveries.trace_deliveries(_log(spark, tables_dir), _receipts(spark, tables_dir), results, archive, ARCHIVE_ROOT)

@@ -10,7 +10,7 @@ listing rules are applied to every batch, exactly as the batch listing does.
 What the file source cannot do, and how it is handled:
 
 * It remembers paths, so a new file at an already-seen path is ignored:
-  producers must use unique names, or batch ``ingest`` must sweep such files.
+  producers must use unique names.  ``listed.drain_source`` has no such limit.
 * It gives no rows for empty files; sweep them with ``ingest(all_files=True)``.
 * A replayed micro-batch (after a crash before its commit) lists the same
   files, some of which have already moved.  ``watch_and_ingest`` therefore
@@ -111,15 +111,16 @@ def batch_moves(batch: DataFrame, target: str) -> DataFrame:
 
 
 def ingest_batch(target: str, state_dir: str, checkpoint: str, on_error: str = "record", process: Process | None = None):
-    """A ``foreachBatch`` function moving each micro-batch below ``target``."""
+    """A ``foreachBatch`` function moving each micro-batch below ``target``; it returns the receipts."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> DataFrame:
         run_id = stream_run_id(checkpoint, batch_id)
         receipts = move_files(batch_moves(batch, target), state_dir, run_id, on_error)
         if process is not None:
             arrived = receipts.where(F.col("status").isin(schemas.MOVED, schemas.ALREADY_MOVED))
             processed = process_files(with_content(arrived, path_col="target_path"), *process)
             processed.write.mode("overwrite").parquet(f"{processed_folder(state_dir)}/run_id={run_id}")
+        return receipts
 
     return run
 

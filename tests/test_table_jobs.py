@@ -15,7 +15,7 @@ EXACT = [
     "symlink_entries", "tree_vs_last_poll", "latest_status_per_file", "failed_moves_by_error", "run_summary",
     "daily_throughput", "receipt_reconciliation", "unreceipted_archive_files", "run_gate_outcomes",
     "legacy_run_audit", "repeatedly_picked_files", "run_config_check", "write_receipts", "merge_receipt_history",
-    "receipt_gaps",
+    "receipt_gaps", "intake_wait_times", "trace_deliveries",
 ]
 
 
