@@ -206,8 +206,8 @@ class Mover:
     followed out of the tree.
     """
 
-    def __init__(self, root: str, copies: bool = False):
-        self.root = locate(root)
+    def __init__(self, root: str, copies: bool = False, overwrite: bool = True):
+        self.root, self.overwrite = locate(root), overwrite
         self.copies = copies  # never rename: source and target are stores of their own
         self._link_cache: dict[str, bool] = {}
 
@@ -257,10 +257,15 @@ class Mover:
             return "failed", f"refused: '{src}' is not a regular file", None
         replaced = os.path.lexists(dst)
         try:
+            if replaced and not self.overwrite:
+                if not os.path.samestat(st, os.lstat(dst)):
+                    return "failed", f"refused: '{dst}' exists", None
+                os.unlink(src)  # an earlier attempt was killed between giving the new name and taking the old
+                return "moved", None, False
             os.makedirs(os.path.dirname(dst), exist_ok=True)
             if not self.copies:
                 try:
-                    os.replace(src, dst)
+                    self._rename(src, dst)
                     return "moved", None, replaced
                 except OSError as exc:
                     if exc.errno != errno.EXDEV:
@@ -272,12 +277,19 @@ class Mover:
             if os.path.getsize(part) != st.st_size:
                 os.unlink(part)
                 return "failed", f"target has a different size after copy; source kept: '{src}'", replaced
-            os.replace(part, dst)
+            self._rename(part, dst)
             os.unlink(src)
         except OSError as exc:
             return "failed", error_text(exc), replaced
         return "moved", None, replaced
 
+    def _rename(self, old: str, new: str) -> None:
+        if self.overwrite:
+            os.replace(old, new)
+        else:  # unlike a rename, a link fails if the name is taken meanwhile
+            os.link(old, new)
+            os.unlink(old)
+
     def _move_between_stores(self, src_uri: str, dst_uri: str, size: int | None):
         from pyarrow import fs as pafs
 
@@ -293,6 +305,8 @@ class Mover:
             if info.type != pafs.FileType.File:
                 return "failed", f"refused: '{src_uri}' is not a regular file", None
             replaced = there.type != pafs.FileType.NotFound
+            if replaced and not self.overwrite:
+                return "failed", f"refused: '{dst_uri}' exists", None
             target.create_dir(posixpath.dirname(dst), recursive=True)
             if source.equals(target):
                 source.move(src, dst)

@@ -107,7 +107,7 @@ def _with_presence(rows: DataFrame, path_column: str, name: str) -> DataFrame:
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(name, T.BooleanType())]))
 
 
-def _mover(failures=None, copies=False):
+def _mover(failures=None, copies=False, overwrite=True):
     def move_one(movers, row):
         path, rel, size, target = row
         root = path[: len(path) - len(rel) - 1] if rel and path.endswith("/" + rel) else None
@@ -115,7 +115,7 @@ def _mover(failures=None, copies=False):
             return schemas.FAILED, f"refused: '{path}' is not below its source folder", None
         mover = movers.get(root)
         if mover is None:
-            mover = movers[root] = fsutil.Mover(root, copies)
+            mover = movers[root] = fsutil.Mover(root, copies, overwrite)
         if mover.through_link(rel):
             return schemas.FAILED, f"refused: '{fsutil.local_path(path) or path}' passes through a symbolic link", None
         return mover.move(path, target, size)
@@ -151,7 +151,7 @@ def _mover(failures=None, copies=False):
 
 
 def move_files(
-    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise", copies: bool = False
+    moves: DataFrame, state_dir: str, run_id: str, on_error: str = "raise", copies: bool = False, overwrite: bool = True
 ) -> DataFrame:
     """Move every file of ``moves`` (``path, rel_path, size_bytes, modified_at,
     target_path``) and return the run's receipts as read back from storage.
@@ -162,6 +162,9 @@ def move_files(
     Where source and target are stores of their own, each file is copied in
     full under a hidden name, renamed, and only then deleted from the source.
     ``copies=True`` does so even if a rename between them seems to work.
+
+    With ``overwrite=False`` a file whose target exists gets a failed receipt
+    and stays.  (Object stores can't tell if a name is taken meanwhile.)
     """
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
@@ -180,7 +183,7 @@ def move_files(
     tasks = max(1, math.ceil(saved.count() / FILES_PER_MOVE_TASK))
     spread = saved.repartition(tasks, "rel_path") if tasks > 1 else saved.coalesce(1)
     failures = spark.sparkContext.accumulator(0)
-    receipts = spread.mapInArrow(_mover(failures, copies), schemas.MOVER_RECEIPTS)
+    receipts = spread.mapInArrow(_mover(failures, copies, overwrite), schemas.MOVER_RECEIPTS)
     write_run(receipts, receipts_folder(state_dir), run_id)
     if scratch:
         fsutil.remove_own_folder(scratch)
