@@ -52,44 +52,51 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, en
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
 
 
-def fillings(sizes: list[int], counts: Counter, room: int, most: int = 12) -> list[tuple[int, ...]]:
+def fillings(sizes: list[int], counts: Counter, room: int, looks: int = 200) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` from ``sizes`` (ascending, those with a count), least waste first.
 
-    After a largest item the rest is filled greedily.  A way whose largest item
-    and whose rest are both no larger than another's is dominated, and left out.
+    A way is dominated if a larger item that is left over could take the place
+    of one or two of its items.  Ways are enumerated with large items first,
+    for so many ``looks``, or until there is one.
     """
-    found, best_rest = [], -1
-    at = bisect_right(sizes, room)
-    while at > 0 and len(found) < most:
-        at -= 1
-        items, left, top = [sizes[at]], room - sizes[at], at + 1
-        while left and (k := bisect_right(sizes, left, 0, top)):
-            size = sizes[k - 1]
-            times = min(left // size, counts[size] - (size == items[0]))
-            if times <= 0:
-                top = k - 1
-                continue
-            items += [size] * times
-            left -= size * times
-            top = k - 1
-        rest = room - sizes[at] - left
-        if rest > best_rest:
-            found.append((left, tuple(items)))
-            best_rest = rest
-        if left == 0 or room - sizes[at] <= best_rest:
-            break
+
+    def larger_left(least: int, most: int, used: Counter) -> bool:
+        """Is an item from ``least`` to ``most`` left over?"""
+        k = bisect_right(sizes, most)
+        while k and sizes[k - 1] >= least:
+            if counts[sizes[k - 1]] > used[sizes[k - 1]]:
+                return True
+            k -= 1
+        return False
+
+    found, path = [], [((), room, len(sizes))]
+    while path and (looks > 0 or not found):
+        looks -= 1
+        items, left, top = path.pop()
+        used, k = Counter(items), bisect_right(sizes, left, 0, top)
+        while k and counts[sizes[k - 1]] <= used[sizes[k - 1]]:
+            k -= 1
+        if k:  # with another item of this size, and later without
+            path += [(items, left, k - 1), ((*items, sizes[k - 1]), left - sizes[k - 1], k)]
+        elif not larger_left(1, left, used):
+            places = {(a, a + 1) for a in used} | {(a + b, a + b) for i, a in enumerate(items) for b in items[i + 1 :]}
+            if not any(larger_left(least, size + left, used) for size, least in places):
+                found.append((left, items))
+                if not left:
+                    break
     return [items for _, items in sorted(found, key=lambda x: x[0])] or [()]
 
 
-def complete_bins(lengths: list[int], capacity: int, effort: int = 4) -> list[tuple[int, ...]]:
+def complete_bins(lengths: list[int], capacity: int, effort: int = 4, least_effort: int = 1000) -> list[tuple[int, ...]]:
     """Bins of lengths, found by depth-first bin completion from a best-fit incumbent.
 
     Each step fills one bin around the largest length left.  A branch ends when
     its waste rules out fewer bins than the incumbent has.  The search stops at
-    the lower bound, or after ``effort`` steps per bin of the incumbent.
+    the lower bound, or after ``effort`` steps per bin of the incumbent (and
+    ``least_effort`` in all).
     """
     best = [tuple(lengths[i] for i in b) for b in best_fit(lengths, capacity)]
-    total, steps = sum(lengths), effort * len(best)
+    total, steps = sum(lengths), max(least_effort, effort * len(best))
     counts = Counter(lengths)
     sizes = sorted(counts)
 

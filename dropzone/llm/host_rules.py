@@ -134,5 +134,5 @@ def apply_rules(documents: DataFrame, host: str = "source") -> DataFrame:
     ``base_failed``, ``host_poor`` and ``kept``.  Null, empty and short texts
     fail the base rules; repeated rows get the same verdict.
     """
-    measured = measure(documents)
+    measured = written(measure(documents), "measured")
     return judge(measured, written(host_verdicts(measured, host), "verdicts"), host)

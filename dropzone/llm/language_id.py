@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from dropzone.session import ship_package
 
 BUCKETS = 4096
 UNDETERMINED = "und"
+# Documents to learn a language from, if it has as many.
+LEAST_ROWS = 10
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
@@ -62,20 +65,21 @@ def fit_languages(documents: DataFrame, most_rows: int = 6000, per_language: int
     """Learn ``per_language`` centroids for each value of ``lang``.
 
     Uses text and non-null lang of at most about ``most_rows`` documents,
-    spread evenly over the languages and picked by a hash of the text.  A
+    spread evenly over the languages and picked by a hash of the text; of more
+    where that would leave a language less than LEAST_ROWS.  A
     centroid's radius leaves out the share ``strays`` of its own texts.  With
     nothing to learn from, every text is ``und``.
     """
     ship_package(documents.sparkSession)
     known = documents.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_rows // 10).collect()}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return Centroids([UNDETERMINED], np.ones(BUCKETS), np.zeros((1, BUCKETS), np.float32), np.full(1, np.inf))
-    each = most_rows / len(sizes)
+    each = max(most_rows / len(sizes), LEAST_ROWS)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))])
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     counted = F.arrow_udf(_count_bytes, "binary")
-    rows = known.where(luck < F.coalesce(share[F.col("lang")], F.lit(0.0))).limit(2 * most_rows).select("lang", counted("text").alias("x")).toPandas()
+    rows = known.where(luck < F.coalesce(share[F.col("lang")], F.lit(0.0))).limit(math.ceil(2 * each * len(sizes))).select("lang", counted("text").alias("x")).toPandas()
     rows = rows.sort_values(["lang", "x"], ignore_index=True)
     counts = np.frombuffer(b"".join(rows["x"]), np.uint16).reshape(-1, BUCKETS).astype(np.float32)
     model = Centroids([], np.log((len(counts) + 1) / ((counts > 0).sum(0) + 1)) + 0.1, np.zeros((0, BUCKETS)), np.zeros(0))

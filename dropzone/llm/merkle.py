@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dropzone.llm.words import written
+from dropzone.operators.ranking import number_rows
 from dropzone.session import ship_package
 
 # Nodes that are hashed together, and levels of the tree that one task completes.
@@ -80,17 +81,6 @@ def fold(leaf: Column | str, witness: Column | str) -> Column:
     return F.aggregate(witness, F.col(leaf) if isinstance(leaf, str) else leaf, lambda node, w: F.sha2(F.concat(w["left"], node, w["right"]), 256))
 
 
-def _numbered(nodes: DataFrame, *order: str) -> DataFrame:
-    """Add each node's place in its tree, from 0 in the given order, and the tree's size; no task sorts a whole tree."""
-    in_order = nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    in_order = written(in_order.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33)), "ordered")
-    parts = in_order.groupBy("tree", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_count"))
-    tree = Window.partitionBy("tree")
-    before = F.coalesce(F.sum("_count").over(tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("tree", "_part", (before - F.col("_first")).alias("_shift"), F.sum("_count").over(tree).alias("size"))
-    return in_order.join(parts, ["tree", "_part"]).withColumn("place", F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
-
-
 def _grow_blocks(nodes: DataFrame) -> DataFrame:
     """Append the nodes of each block to a tree of its own; adds ``witness`` and the block's ``root``."""
     height = sum(((F.col("size") > FAN**i).cast("int") for i in range(LEVELS)), F.lit(0))
@@ -166,9 +156,9 @@ def build_manifest(documents: DataFrame, found: Column | None = None) -> DataFra
     tree = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit("-"))
     leaf = document_leaf()
     leaves = written(documents.select(F.col("doc_id").cast("long"), tree.alias("tree"), leaf.alias("digest"), (leaf if found is None else document_leaf(found)).alias("found_leaf")), "leaves")
-    grown = attach_witnesses(_numbered(leaves, "doc_id", "digest").withColumn("leaf", F.col("digest")))
+    grown = attach_witnesses(number_rows(leaves, "tree", "doc_id", "digest").withColumn("leaf", F.col("digest")))
     grown = grown.withColumnRenamed("root", "subroot")
     trees = grown.where("place = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("digest"))
-    above = attach_witnesses(_numbered(trees, "name")).select(F.col("name").alias("tree"), "root", F.col("witness").alias("above"))
+    above = attach_witnesses(number_rows(trees, "tree", "name")).select(F.col("name").alias("tree"), "root", F.col("witness").alias("above"))
     joined = grown.join(above, "tree").withColumn("witness", F.concat("witness", "above"))
     return joined.select("doc_id", "leaf", "subroot", "root", "witness", *["found_leaf"] * (found is not None))

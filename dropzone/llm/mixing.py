@@ -79,7 +79,10 @@ def settle(size: list[int], chance: list[float], luck: list[float], last: bool)
 
 
 def _round(rows: DataFrame, last: bool) -> DataFrame:
-    """Settle each (source, block), streaming over partitions sorted by them."""
+    """Settle each (source, block), streaming over partitions sorted by them.
+
+    The order within a block must not depend on ``luck``, which decides the draws.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -100,7 +103,7 @@ def _round(rows: DataFrame, last: bool) -> DataFrame:
         return frame.assign(chance=chance)
 
     keys = ["block", "source_no"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "luck", "row_key", "doc_id").mapInPandas(run, rows.schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "row_key", "doc_id").mapInPandas(run, rows.schema)
 
 
 def row_key() -> Column:

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,9 +39,26 @@ def test_bins_are_full_solutions_and_reach_the_bound():
         assert Counter(x for b in bins for x in b) == Counter(lengths) and max(map(sum, bins)) <= 100
         assert len(bins) <= len(best_fit(lengths, 100))
     assert len(complete_bins([60, 50, 40, 30, 20], 100)) == 2  # best fit needs 3: 60+40, 50+30+20
+    assert len(complete_bins([1000, 900, 750, 500, 350, 300, 200], 2048)) == 2  # 1000+500+300+200, 900+750+350
     assert complete_bins([], 100) == []
 
 
+def test_documents_of_all_sizes_are_taken_equally_often(spark):
+    rows = [(i, "w " * (2 if i % 2 else 10), "a") for i in range(20_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.3).toPandas()
+    share = mixed.groupby("size")["copies"].mean()
+    assert share[2] == pytest.approx(0.3, abs=0.02) and share[10] == pytest.approx(0.3, abs=0.02)
+
+
+def test_letters_before_marks_have_the_ids_of_the_whole_word(tokenizer):
+    words = WordTokenizer(tokenizer)
+    letters = [chr(c) for c in range(0x80, 0x3000) if chr(c).isalpha()]
+    texts = [f"{a}{mark}" for a in letters for mark in ".,!|"]
+    ids, counts = words.encode(pa.array(texts))
+    wanted = [e.ids for e in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [len(w) for w in wanted] == counts.tolist() and [i for w in wanted for i in w] == ids.tolist()
+
+
 def test_packed_pieces_cover_every_document_without_gaps(spark, documents, tokenizer):
     rows = pack_documents(documents, tokenizer, capacity=64).toPandas()
     assert rows.groupby("sequence_id")["length"].sum().max() <= 64
