@@ -52,7 +52,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, en
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
 
 
-def fillings(sizes: list[int], counts: Counter, room: int, looks: int = 200) -> list[tuple[int, ...]]:
+def fillings(sizes: list[int], counts: Counter, room: int, looks: int = 50) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` from ``sizes`` (ascending, those with a count), least waste first.
 
     A way is dominated if a larger item that is left over could take the place

@@ -68,7 +68,9 @@ def _buckets(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     choices = math.log(1 / (1 - recall)) / threshold / (1 - math.exp(-threshold * PICKS))
     full = float(2**63)
     first = F.filter("sample", lambda s: s < F.lit(full * choices) / F.col("size"))
-    rows = texts.where("size > 0").select("key", "size", F.explode(first).alias("bucket"))
+    # Under an order of its own, the least of a text's shingles: near copies share it.
+    least = F.array_min(F.transform("sample", lambda s: F.xxhash64(s)))
+    rows = texts.where("size > 0").select("key", "size", least.alias("least"), F.explode(first).alias("bucket"))
     rows = written(rows.withColumn("path", F.array("bucket")), "buckets")
     done = None
     for split in range(SPLITS + 1):
@@ -79,21 +81,17 @@ def _buckets(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
         if split == SPLITS or large.isEmpty():
             return done
 
-        def beyond_path(buckets: DataFrame, rows: DataFrame = rows) -> DataFrame:
-            """The texts of some buckets, with the shingles that did not lead there."""
-            found = rows.join(buckets, "bucket").join(texts.select("key", "sample"), "key")
-            return found.withColumn("rest", F.array_except("sample", "path"))
-
-        # Near copies can't be split further.  They share the least of their other shingles, under an order of the bucket's own.
-        least = F.array_min(F.transform("rest", lambda s: F.xxhash64("bucket", s)))
-        shared = beyond_path(large).groupBy("bucket", least.alias("least")).agg(F.count(F.lit(1)).alias("c"))
+        # Near copies can't be split further.
+        shared = rows.join(large, "bucket").groupBy("bucket", "least").agg(F.count(F.lit(1)).alias("c"))
         alike = shared.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.sum("c")).alias("met"))
         alike = written(alike.select("bucket", (F.col("met") > 0.4).alias("dense")), "alike")
         done = done.unionByName(rows.join(alike.where("dense"), "bucket").select("key", "bucket", "size"))
         luck = lambda s: F.pmod(F.xxhash64(s, "bucket"), F.lit(1 << 40)) * F.least("size", F.lit(SAMPLE)) < PICKS * (1 << 40)
-        chosen = beyond_path(alike.where("not dense").select("bucket"))
-        chosen = chosen.select("key", "size", "bucket", "path", F.explode(F.filter("rest", luck)).alias("s"))
-        rows = written(chosen.select("key", "size", F.xxhash64("bucket", "s").alias("bucket"), F.array_append("path", F.col("s")).alias("path")), "buckets")
+        open_rows = rows.join(alike.where("not dense").select("bucket"), "bucket").join(texts.select("key", "sample"), "key")
+        further = F.filter(F.array_except("sample", "path"), luck)
+        chosen = open_rows.select("key", "size", "least", "bucket", "path", F.explode(further).alias("s"))
+        path = F.array_append("path", F.col("s"))
+        rows = written(chosen.select("key", "size", "least", F.xxhash64("bucket", "s").alias("bucket"), path.alias("path")), "buckets")
     return done
 
 
