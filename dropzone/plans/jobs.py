@@ -18,7 +18,7 @@ from dropzone.operators.gate import has_data as gate
 from dropzone.operators.process import LINE_FEED_COUNTS, count_line_feeds, process_files as apply_fn
 from dropzone.operators.receipts import status_rank, write_receipts as persist_receipts
 from dropzone.operators.upsert import read_keyed, upsert
-from dropzone.plans import deliveries, inventory, polls, runs
+from dropzone.plans import deliveries, inventory, links, packs, polls, runs
 from dropzone.session import scratch_dir
 from dropzone.sources.tables import ARCHIVE_ROOT, INBOX_ROOT, read_table, tree
 
@@ -149,6 +149,21 @@ def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.encoding_report(_inbox(spark, tables_dir, "length", "content"))
 
 
+def resolve_inbox_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every symbolic link in the inbox ends: a file, a folder, outside, nowhere or never."""
+    found = tree(spark, tables_dir, "inbox_links", INBOX_ROOT, "link_target")
+    return links.resolve_links(found, _inbox(spark, tables_dir), INBOX_ROOT.removeprefix("file:"))
+
+
+def pack_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the archive's files into containers of 16 MiB, and list them as read back, with their digests."""
+    files = _archive(spark, tables_dir, "modification_time", "length", "content")
+    folder = scratch_dir(spark, "packed")
+    packs.pack_files(files.withColumnRenamed("modification_time", "modified_at"), folder)
+    content_md5 = F.md5("content").alias("content_md5")
+    return packs.unpack_files(spark, folder).select("rel_path", "modified_at", "length", content_md5, "container")
+
+
 # The watcher's poll log
 
 

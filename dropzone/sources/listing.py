@@ -25,6 +25,7 @@ times, lists names with ``:`` and never gathers the file index on the driver.
 
 from __future__ import annotations
 
+import errno
 import math
 import os
 import stat
@@ -84,7 +85,9 @@ def _walker(root_uri: str, all_files: bool, budget: int, handed_on=None, found=N
         path = f"{base.rstrip('/')}/{name}"
         try:
             st = os.lstat(path) if all_files else os.stat(path)
-        except OSError:
+        except OSError as exc:
+            if exc.errno not in (errno.ENOENT, errno.ENOTDIR, errno.ELOOP):
+                raise  # a store that can't answer must not look like an empty one
             return None  # a dangling or looping link, or a file moved meanwhile
         if stat.S_ISDIR(st.st_mode):
             if not all_files and os.path.islink(path) and _loops(root.path, base, name):
