@@ -81,10 +81,11 @@ def _buckets(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
         if split == SPLITS or large.isEmpty():
             return done
 
-        # Near copies can't be split further.
+        # Two texts of a bucket meet again on about PICKS times their similarity of buckets.  Unless a split
+        # saves at least half of the comparisons, the bucket is compared whole.
         shared = rows.join(large, "bucket").groupBy("bucket", "least").agg(F.count(F.lit(1)).alias("c"))
         alike = shared.groupBy("bucket").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.sum("c")).alias("met"))
-        alike = written(alike.select("bucket", (F.col("met") > 0.4).alias("dense")), "alike")
+        alike = written(alike.select("bucket", (F.col("met") * PICKS > 0.5).alias("dense")), "alike")
         done = done.unionByName(rows.join(alike.where("dense"), "bucket").select("key", "bucket", "size"))
         luck = lambda s: F.pmod(F.xxhash64(s, "bucket"), F.lit(1 << 40)) * F.least("size", F.lit(SAMPLE)) < PICKS * (1 << 40)
         open_rows = rows.join(alike.where("not dense").select("bucket"), "bucket").join(texts.select("key", "sample"), "key")
