@@ -220,6 +220,18 @@ def test_skipped_files_are_reported_once_per_waiting_period(spark):
     assert got == [("back", 1, 5, "r1", 1), ("back", 5, 5, "r5", 1), ("stuck", 1, 5, "r1", 3)]
 
 
+def test_skipped_files_are_found_without_joining_the_log_to_itself(spark):
+    at = lambda poll, minutes=0: dt.datetime(2026, 11, 1) + dt.timedelta(minutes=15 * poll + minutes)
+    log = spark.createDataFrame([(k, at(k), at(k), name, "file", 5, None) for k in (1, 2) for name in ("a", None)], LOG)
+    runs_df = spark.createDataFrame(
+        [("r", "batch", "success", at(1, 1), at(1, 5), '{"all_files": true}')],
+        "run_id string, mode string, state string, started_at timestamp, ended_at timestamp, conf string",
+    )
+    gaps = runs.receipt_gaps(runs_df, spark.createDataFrame([], "run_id string, rel_path string"), log)
+    assert [tuple(r) for r in gaps.collect()] == [("a", 1, 5, "r", 1)]
+    assert "LeftSemi" not in gaps._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_as_of_matches_nearest_poll_across_days(spark):
     from dropzone.plans.runs import _as_of
 
