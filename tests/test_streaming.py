@@ -142,3 +142,14 @@ def test_stream_records_unmovable_files_and_goes_on(spark, tmp_path):
     got = {r.rel_path: r.status for r in receipts(spark, state).collect()}
     assert got == {"a.txt": "moved", "link.txt": "failed", "b.txt": "moved"}
     assert tree(dst) == {"a.txt": b"a", "b.txt": b"b"} and tree(str(outside)) == {"t.txt": b"outside"}
+
+
+def test_one_task_looks_up_many_files_of_a_micro_batch(spark, tmp_path):
+    src, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    make(src, {f"f{i:03d}.txt": b"x" for i in range(60)})
+    query = watch_directory(spark, src, ckpt, lambda batch, batch_id: batch.collect(), max_files=60)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < 60
