@@ -442,3 +442,10 @@ def test_large_files_are_read_one_at_a_time(tmp_path, monkeypatch):
     monkeypatch.setattr(content.fsutil, "read_bytes", lambda p: opened.append(p) or open(p, "rb").read())
     batches = content._reader(0)(iter([pa.record_batch({"path": [str(tmp_path / f"f{i}") for i in range(10)]})]))
     assert next(batches).num_rows == 3 and len(opened) == 3
+
+
+def test_many_small_folders_share_listing_tasks():
+    from dropzone.sources.listing import _tasks_for
+
+    assert [_tasks_for(n, 0) for n in (1, 80, 4000, 51200)] == [1, 10, 64, 100]
+    assert _tasks_for(0, 50000) == 3
