@@ -153,3 +153,14 @@ def test_one_task_looks_up_many_files_of_a_micro_batch(spark, tmp_path):
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
     tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert tasks and max(tasks) < 60
+
+
+def test_a_small_micro_batch_is_saved_by_one_task(spark, tmp_path):
+    src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
+    files = {f"f{i:03d}[{i}].txt": b"x" for i in range(120)}
+    make(src, files)
+    watch_and_ingest(spark, src, dst, state, ckpt, max_files=10).awaitTermination()
+    parts = [len([f for f in names if f.startswith("part-")]) for _, _, names in os.walk(f"{state}/moves")]
+    assert max(parts) == 1 and sum(parts) == 12
+    assert not [f for f in os.listdir(f"{ckpt}/sources/0") if f.endswith(".compact")]
+    assert tree(dst) == files and tree(src) == {}
