@@ -5,6 +5,7 @@ import os
 import pytest
 
 from dropzone import schemas
+from dropzone.operators.process import FILE_DIGESTS, digest_files
 from dropzone.operators.receipts import read_runs, receipts_folder
 from dropzone.plans import log_levels
 from dropzone.streaming import listed
@@ -91,3 +92,12 @@ def test_levels_are_counted_once_whatever_the_batches(spark, folders, max_files)
             ("2024-02-28 23:00:00", "INFO", 7), ("2024-02-29 00:00:00", "WARN", 1)
         ]
     assert set(tree(src)) == {"c.txt", "empty.log"}
+
+
+def test_a_listing_of_many_levels_fills_its_micro_batches(spark, folders):
+    src, dst, state, _ = folders
+    files = {"/".join(["d"] * (i % 6) + [f"f{i}"]): b"x" * (i + 1) for i in range(24)}
+    make(src, files)
+    drain_source(spark, *folders, max_files=12, process=(digest_files, FILE_DIGESTS))
+    assert tree(dst) == files and len(moved(spark, state)) == 24
+    assert len([name for name in os.listdir(f"{state}/receipts") if name.startswith("run_id=")]) == 2
