@@ -78,3 +78,18 @@ def test_restore_brings_back_what_it_can_and_repeats_its_outcomes(spark, dirs):
     assert tree(inbox) == {"a": b"1", "d/b": b"22", ".hid": b"6", "taken": b"newer", "fresh": b"y"}
     assert tree(archive) == {"grown": b"44", "taken": b"5", "unknown": b"x"}
     assert spark.read.parquet(f"{state}/back/receipts").count() == len(expected)
+
+
+def test_a_reading_task_holds_few_bytes_at_a_time(tmp_path):
+    import pyarrow as pa
+
+    from dropzone.sources.content import _reader
+
+    for i in range(6):
+        (tmp_path / f"f{i}").write_bytes(bytes([i]) * (8 << 20))
+    paths = pa.RecordBatch.from_pydict({"path": [f"file:{tmp_path}/f{i}" for i in range(6)]})
+    sizes, firsts = [], []
+    for batch in _reader(0)([paths]):
+        sizes.append(batch.column("content").nbytes)
+        firsts += [content.as_buffer()[0] for content in batch.column("content")]
+    assert firsts == list(range(6)) and max(sizes) < 25 << 20
