@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dropzone import schemas
 from dropzone.operators.gate import has_data
 from dropzone.operators.move import MoveError, move_files, save_moves
 from dropzone.plans.ingest import ingest, plan_moves, run_moves
@@ -386,6 +387,30 @@ def test_retried_task_gives_the_same_receipts(spark, dirs):
     assert seen[0] == seen[1] and sorted(seen[0]) == [("new", "moved", False), ("old", "moved", True)]
 
 
+def test_repeated_task_of_a_small_run_keeps_the_list_it_saved(spark, dirs):
+    from dropzone.operators.move import _mover, _saved_first, saved_moves, saved_moves_folder
+
+    src, dst, state = dirs
+    make(src, {"a": b"1", "b": b"22", "c": b"3"})
+    make(dst, {"b": b"xx"})
+    run_id = F.lit("r1").alias("run_id")
+    batches = plan_moves(spark, src, dst).select(*schemas.MOVES.names, run_id).toArrow().to_batches()
+
+    def dies_half_way(rows):
+        for batch in rows:
+            list(_mover()([batch.slice(0, 2)]))
+            raise RuntimeError("stopped by the test")
+
+    folder = saved_moves_folder(state, "r1")
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        list(_saved_first(folder, dies_half_way)(batches))
+    # By now a listing finds only what is left.
+    left = plan_moves(spark, src, dst).select(*schemas.MOVES.names, run_id).toArrow().to_batches()
+    got = [(r["rel_path"], r["status"], r["replaced"]) for b in _saved_first(folder, _mover())(left) for r in b.to_pylist()]
+    assert sorted(got) == [("a", "moved", False), ("b", "moved", True), ("c", "moved", False)]
+    assert sorted(r.rel_path for r in saved_moves(spark, state, "r1").collect()) == ["a", "b", "c"]
+
+
 def test_folder_that_became_a_file_gives_failed_receipts(spark, dirs):
     src, dst, state = dirs
     make(src, {"d/a": b"1", "b": b"2"})
