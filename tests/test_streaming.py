@@ -164,3 +164,13 @@ def test_a_small_micro_batch_is_saved_by_one_task(spark, tmp_path):
     assert max(parts) == 1 and sum(parts) == 12
     assert not [f for f in os.listdir(f"{ckpt}/sources/0") if f.endswith(".compact")]
     assert tree(dst) == files and tree(src) == {}
+
+
+def test_a_small_micro_batch_moves_in_a_single_job(spark, tmp_path):
+    src, dst, state, ckpt = (str(tmp_path / n) for n in ("in", "out", "state", "ckpt"))
+    files = {f"f{i:02d}": b"%d" % i for i in range(80)}
+    make(src, files)
+    query = watch_and_ingest(spark, src, dst, state, ckpt, max_files=40)
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2  # one per micro-batch
+    assert tree(dst) == files
