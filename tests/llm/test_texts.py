@@ -1,6 +1,8 @@
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from dropzone.llm import chat, host_rules, jaccard_join, language_id, language_model, quality_model
 from dropzone.llm.components import components
 
@@ -73,6 +75,17 @@ def test_join_equals_brute_force(spark):
     assert jaccard_join.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_groups_of_like_texts_stay_in_few_buckets(spark):
+    # Each group shares 40 words and adds 20 of each text's own, so splitting its buckets would only repeat them.
+    texts = [(100 * group + i, f"{words(1000 + group, 40)} {words(100 * group + i, 20)}") for group in range(12) for i in range(100)]
+    frame = spark.createDataFrame(texts, "doc long, text string").withColumn("key", jaccard_join.text_key())
+    sampled = frame.select("doc", "key", F.arrow_udf(jaccard_join._sampled, "size int, sample array<long>")("text").alias("set"))
+    buckets = jaccard_join._buckets(sampled.select("doc", "key", "set.size", "set.sample"), 0.8, 0.9999)
+    shared = buckets.join(sampled, "key").groupBy(F.expr("doc div 100"), "bucket").count().where("count > 50")
+    per_group = [r["count"] for r in shared.groupBy("(doc div 100)").count().collect()]
+    assert len(per_group) == 12 and max(per_group) <= 40
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
