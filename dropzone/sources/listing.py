@@ -64,7 +64,6 @@ _WALK_ARROW = pa.schema(
         ("modified_at", pa.timestamp("us", tz="UTC")),
     ]
 )
-_FRONTIER = T.StructType([T.StructField("kind", T.StringType()), T.StructField("rel_path", T.StringType())])
 
 
 def _skipped_name(name: str) -> bool:
@@ -226,7 +225,8 @@ def list_tree_in(spark: SparkSession, root: str, all_files: bool = False) -> tup
     if not fsutil.exists_dir(loc.uri):
         raise FileNotFoundError(f"input folder does not exist: {root}")
     out_dir = scratch_dir(spark, "listing")
-    frontier = spark.createDataFrame([("dir", "")], _FRONTIER)
+    # A range, as rows given from Python would start a second set of Python workers on the executors.
+    frontier = spark.range(0, 1, 1, 1).select(F.lit("dir").alias("kind"), F.lit("").alias("rel_path"))
     level = 0
     found = spark.sparkContext.accumulator(0)
     while True:

@@ -32,3 +32,10 @@ def test_only_vanished_files_and_broken_links_are_left_out(tmp_path, monkeypatch
             walked(tmp_path)
     else:
         assert walked(tmp_path) == ["a"]
+
+
+def test_a_listing_sends_no_rows_from_python(spark, tmp_path, monkeypatch):
+    # Such rows would start further Python workers on every executor.
+    (tmp_path / "a.txt").write_text("x")
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert [r.rel_path for r in listing.scan_files(spark, str(tmp_path)).collect()] == ["a.txt"]
