@@ -22,7 +22,7 @@ from dropzone.sources.listing import scan_files
 
 # Content bytes gathered into one output batch before it is handed to Spark.  A
 # task holds a few copies of a batch, and every core of an executor runs a task.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 # Bytes and files one reading task takes on when a listing is spread out.
 BYTES_PER_READ_TASK = 64 << 20

@@ -474,3 +474,16 @@ def test_many_small_folders_share_listing_tasks():
 
     assert [_tasks_for(n, 0) for n in (1, 80, 4000, 51200)] == [1, 10, 64, 100]
     assert _tasks_for(0, 50000) == 3
+
+
+def test_read_files_are_handed_on_a_few_megabytes_at_a_time(tmp_path):
+    import pyarrow as pa
+
+    from dropzone.sources import content
+
+    paths = [str(tmp_path / f"{i}.bin") for i in range(3)]
+    for path in paths:
+        with open(path, "wb") as fh:
+            fh.write(bytes(5 << 20))
+    batches = list(content._reader(0)([pa.RecordBatch.from_pydict({"path": [f"file:{p}" for p in paths]})]))
+    assert [b.num_rows for b in batches] == [1, 1, 1]
